@@ -66,3 +66,12 @@ def binary_scores(tp: Column, fp: Column, fn: Column, tn: Column) -> list[Column
         safe_ratio(tp, tp + fn).alias("recall"),
         safe_ratio(2 * tp, 2 * tp + fp + fn).alias("f1"),
     ]
+
+
+def bucketize(df, splits: list[float], input_col: str, output_col: str):
+    """Bucket index of ``input_col`` for sorted split points (first -inf, last
+    +inf), by binary search in MLlib's ``Bucketizer``; one bucket gives 0."""
+    from pyspark.ml.feature import Bucketizer
+    if len(splits) < 3:
+        return df.withColumn(output_col, F.lit(0.0))
+    return Bucketizer(splits=splits, inputCol=input_col, outputCol=output_col).transform(df)

@@ -59,3 +59,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """Streaming read of table ``name``: a folder of Parquet files is watched
+    as is; a single Parquet file is watched through its parent folder with a
+    file-name filter, so files landing under that name are picked up."""
+    path = table_path(data_dir, name)
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")

@@ -40,11 +40,25 @@ def raw_fields(text: Column) -> Column:
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Non-header lines with ``fields`` (array of raw pieces) and ``field_count``."""
-    body = with_header_flag(lines).filter(~F.col("is_header"))
+    return with_fields(with_header_flag(lines).filter(~F.col("is_header")))
+
+
+def with_fields(body: DataFrame) -> DataFrame:
+    """Adds ``fields`` and ``field_count`` to lines already free of headers."""
+    if "text" not in body.columns:
+        body = body.withColumn("text", strip_one_cr(F.col("value")))
     return body.withColumn("fields", raw_fields(F.col("text"))) \
         .withColumn("field_count", F.size("fields").cast("int"))
 
 
+def typed_body(body: DataFrame) -> DataFrame:
+    """Typed call records of header-free lines, rows with null age or y dropped."""
+    split = with_fields(body)
+    parsed = split.select("file_name", "line_no", "field_count",
+                          *[clean_field(raw_field(i)).alias(c) for i, c in enumerate(FIELDS)])
+    return drop_unusable(type_fields(parsed))
+
+
 def raw_field(i: int) -> Column:
     """The i-th (0-based) raw piece, null when the line is shorter."""
     return F.get(F.col("fields"), i)

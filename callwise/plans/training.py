@@ -417,17 +417,19 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 80/20 split of the clean rows with exact per-class test quotas."""
-    return ranking.stratified_split(_clean(spark, data_dir).select(KEY, "label"), KEY, "label")
+    return ranking.stratified_split(_clean(spark, data_dir).select(KEY, "label"), KEY, "label") \
+        .select(KEY, "label", "split")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """k stratified contiguous folds of the clean rows ordered by contact_id."""
-    return ranking.stratified_folds(_clean(spark, data_dir).select(KEY, "label"), KEY, "label", k)
+    return ranking.stratified_folds(_clean(spark, data_dir).select(KEY, "label"), KEY, "label", k) \
+        .select(KEY, "label", "fold")
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded unstratified 80/20 split of all current calls."""
-    return ranking.random_split(current_contacts(spark, data_dir).select(KEY), KEY)
+    return ranking.random_split(current_contacts(spark, data_dir).select(KEY), KEY).select(KEY, "split")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

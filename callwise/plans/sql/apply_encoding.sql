@@ -1,52 +1,19 @@
 -- Codes fitted on pre-2024 clean calls applied to 2024 calls; values without a code flagged.
--- The contract's bounds and domains are stated literally below.
+-- Clean rows meet the bounds and domains read from contract_columns.
 WITH cur AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY contact_id ORDER BY loaded_ts DESC) AS rn FROM contacts)
   WHERE rn = 1),
 clean AS (
-  SELECT *, CASE WHEN y = 'yes' THEN 1 ELSE 0 END AS label FROM cur
-  WHERE "age" IS NOT NULL
-    AND "age" >= 18
-    AND "age" <= 100
-    AND "job" IS NOT NULL
-    AND "job" IN ('admin.', 'blue-collar', 'entrepreneur', 'housemaid', 'management', 'retired', 'self-employed', 'services', 'student', 'technician', 'unemployed', 'unknown')
-    AND "marital" IS NOT NULL
-    AND "marital" IN ('divorced', 'married', 'single')
-    AND "education" IS NOT NULL
-    AND "education" IN ('primary', 'secondary', 'tertiary', 'unknown')
-    AND "default" IS NOT NULL
-    AND "default" IN ('yes', 'no')
-    AND "balance" IS NOT NULL
-    AND "balance" >= -10000
-    AND "balance" <= 200000
-    AND "housing" IS NOT NULL
-    AND "housing" IN ('yes', 'no')
-    AND "loan" IS NOT NULL
-    AND "loan" IN ('yes', 'no')
-    AND "contact" IS NOT NULL
-    AND "contact" IN ('cellular', 'telephone', 'unknown')
-    AND "day" IS NOT NULL
-    AND "day" >= 1
-    AND "day" <= 31
-    AND "month" IS NOT NULL
-    AND "month" IN ('jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct', 'nov', 'dec')
-    AND "duration" IS NOT NULL
-    AND "duration" >= 0
-    AND "duration" <= 5000
-    AND "campaign" IS NOT NULL
-    AND "campaign" >= 1
-    AND "campaign" <= 100
-    AND "pdays" IS NOT NULL
-    AND "pdays" >= -1
-    AND "pdays" <= 1000
-    AND "previous" IS NOT NULL
-    AND "previous" >= 0
-    AND "previous" <= 300
-    AND "poutcome" IS NOT NULL
-    AND "poutcome" IN ('failure', 'other', 'success', 'unknown')
-    AND "y" IS NOT NULL
-    AND "y" IN ('yes', 'no')),
+  SELECT x.*, CASE WHEN x.y = 'yes' THEN 1 ELSE 0 END AS label
+  FROM cur x
+  WHERE (
+    SELECT bool_and(CASE
+      WHEN cc.dtype = 'integer' THEN u.iv IS NOT NULL AND (cc.min_value IS NULL OR u.iv >= cc.min_value)
+                                     AND (cc.max_value IS NULL OR u.iv <= cc.max_value)
+      WHEN cc.dtype = 'string' THEN u.sv IS NOT NULL AND (cc.allowed_values IS NULL OR list_contains(cc.allowed_values, u.sv))
+      ELSE coalesce(u.iv::VARCHAR, u.sv) IS NOT NULL END)
+    FROM (VALUES ('age', x."age"::BIGINT, NULL::VARCHAR), ('job', NULL::BIGINT, x."job"), ('marital', NULL::BIGINT, x."marital"), ('education', NULL::BIGINT, x."education"), ('default', NULL::BIGINT, x."default"), ('balance', x."balance"::BIGINT, NULL::VARCHAR), ('housing', NULL::BIGINT, x."housing"), ('loan', NULL::BIGINT, x."loan"), ('contact', NULL::BIGINT, x."contact"), ('day', x."day"::BIGINT, NULL::VARCHAR), ('month', NULL::BIGINT, x."month"), ('duration', x."duration"::BIGINT, NULL::VARCHAR), ('campaign', x."campaign"::BIGINT, NULL::VARCHAR), ('pdays', x."pdays"::BIGINT, NULL::VARCHAR), ('previous', x."previous"::BIGINT, NULL::VARCHAR), ('poutcome', NULL::BIGINT, x."poutcome"), ('y', NULL::BIGINT, x."y")) u(column_name, iv, sv) JOIN contract_columns cc USING (column_name))),
 d AS (SELECT DISTINCT u.column_name, u.value FROM clean, LATERAL (VALUES ('job', "job"), ('marital', "marital"), ('education', "education"), ('default', "default"), ('housing', "housing"), ('loan', "loan"), ('contact', "contact"), ('month', "month"), ('poutcome', "poutcome")) u(column_name, value)
       WHERE contact_ts < TIMESTAMP '2024-01-01'),
 codes AS (SELECT column_name, value, (dense_rank() OVER (PARTITION BY column_name ORDER BY value) - 1)::INT AS code FROM d)

@@ -27,10 +27,12 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callwise.functions.columns import bucketize
+from callwise.session import work_dir
 
 MAX_BLOCK = 2048
 QUERY_CHUNK = 256
@@ -40,33 +42,47 @@ CANDIDATES_SCHEMA = "id long, nb_id long, d2 double"
 
 def _top_k(ids_q: np.ndarray, xq: np.ndarray, ids_p: np.ndarray, xp: np.ndarray, k: int,
            exclude_self: bool) -> pd.DataFrame:
-    """k nearest rows of ``xp`` for each row of ``xq`` by (squared distance, id)."""
+    """k nearest rows of ``xp`` for each row of ``xq`` by (squared distance, id).
+
+    Per chunk of queries: squared distances as one array operation, the k-th
+    smallest per row by ``np.partition``, and the candidates at or below it
+    ordered by (distance, id).  Rows whose k-th distance is tied with more
+    candidates take the same path with their whole tie set, so the result is
+    exact.
+    """
     out_id, out_nb, out_d = [], [], []
-    if len(ids_p) == 0 or len(ids_q) == 0:
-        return pd.DataFrame({"id": out_id, "nb_id": out_nb, "d2": out_d})
+    m = len(ids_p)
+    if m == 0 or len(ids_q) == 0:
+        return pd.DataFrame({"id": np.zeros(0, "int64"), "nb_id": np.zeros(0, "int64"), "d2": np.zeros(0)})
     for start in range(0, len(ids_q), QUERY_CHUNK):
         q = xq[start:start + QUERY_CHUNK]
+        qid = ids_q[start:start + QUERY_CHUNK]
         diff = q[:, None, :] - xp[None, :, :]
         d2 = np.einsum("ijk,ijk->ij", diff, diff)
         if exclude_self:
-            d2[ids_q[start:start + QUERY_CHUNK, None] == ids_p[None, :]] = np.inf
-        for row in range(d2.shape[0]):
-            d = d2[row]
-            finite = np.isfinite(d)
-            m = int(finite.sum())
-            if m == 0:
-                continue
-            kk = min(k, m)
-            kth = np.partition(d, kk - 1)[kk - 1]
-            cand = np.nonzero(d <= kth)[0]
-            order = np.lexsort((ids_p[cand], d[cand]))[:kk]
-            pick = cand[order]
-            out_id.extend([ids_q[start + row]] * len(pick))
-            out_nb.extend(ids_p[pick].tolist())
-            out_d.extend(d[pick].tolist())
-    return pd.DataFrame({"id": np.asarray(out_id, dtype="int64"),
-                         "nb_id": np.asarray(out_nb, dtype="int64"),
-                         "d2": np.asarray(out_d, dtype="float64")})
+            d2[qid[:, None] == ids_p[None, :]] = np.inf
+        kk = min(k, m - (1 if exclude_self else 0))
+        if kk <= 0:
+            continue
+        kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
+        mask = d2 <= kth[:, None]
+        counts = mask.sum(axis=1)
+        rows, cols = np.nonzero(mask)
+        # candidates grouped by row (np.nonzero is row-major), ordered by (row, d2, id)
+        order = np.lexsort((ids_p[cols], d2[rows, cols], rows))
+        rows, cols = rows[order], cols[order]
+        first = np.concatenate(([0], np.cumsum(counts)[:-1]))
+        rank = np.arange(len(rows)) - np.repeat(first, counts)
+        keep = rank < kk
+        rows, cols = rows[keep], cols[keep]
+        out_id.append(qid[rows])
+        out_nb.append(ids_p[cols])
+        out_d.append(d2[rows, cols])
+    if not out_id:
+        return pd.DataFrame({"id": np.zeros(0, "int64"), "nb_id": np.zeros(0, "int64"), "d2": np.zeros(0)})
+    return pd.DataFrame({"id": np.concatenate(out_id).astype("int64"),
+                         "nb_id": np.concatenate(out_nb).astype("int64"),
+                         "d2": np.concatenate(out_d).astype("float64")})
 
 
 def _matrix(pdf: pd.DataFrame, col: str) -> np.ndarray:
@@ -79,14 +95,29 @@ def knn(points: DataFrame, k: int, id_col: str = "id", vec_col: str = "features"
         max_block: int = MAX_BLOCK, seed: int = 42) -> DataFrame:
     """(id, rank, neighbour_id, distance) for the k nearest other rows of each row.
 
-    ``points`` is read several times; persist it first when it is expensive.
+    The input is cached while the search runs and the answer is written to
+    the shared checkpoint folder.
     """
-    pts = points.select(F.col(id_col).cast("long").alias("id"),
-                        F.transform(F.col(vec_col), lambda x: x.cast("double")).alias("x"))
+    base = points.select(F.col(id_col).cast("long").alias("id"),
+                         F.transform(F.col(vec_col), lambda x: x.cast("double")).alias("x"))
+    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result = _search(base, k, max_block, seed)
+        if result is None:
+            return points.sparkSession.createDataFrame([], "id long, rank int, neighbour_id long, distance double")
+        # The search reads its input several times; materialise the answer in
+        # the shared checkpoint folder so the cached input can be released.
+        work_dir(points.sparkSession)
+        return result.checkpoint(eager=True)
+    finally:
+        base.unpersist()
+
+
+def _search(pts: DataFrame, k: int, max_block: int, seed: int) -> DataFrame | None:
     stats = pts.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("x")).alias("dim")).first()
     n, dim = stats["n"], stats["dim"] or 0
     if n == 0:
-        return points.sparkSession.createDataFrame([], "id long, rank int, neighbour_id long, distance double")
+        return None
 
     # 1. grid on the two widest features
     var = pts.agg(*[F.variance(F.col("x")[i]).alias(f"v{i}") for i in range(dim)]).first()

@@ -19,6 +19,7 @@ from callwise.operators import evaluate
 from callwise.operators.drift import (distribution_drift as drift_by_distance, drift_summary as summarise,
                                       ks_against_reference, ks_two_sample, quality_comparison as quality)
 from callwise.operators.long import value_counts
+from callwise.sources.files import write_json_report
 from callwise.session import read_table, state_path
 from callwise.sources.tables import current_contacts, predictions, predictions_with_actuals, split_baseline
 
@@ -241,7 +242,7 @@ def monitor_model_health(spark: SparkSession, data_dir: str, threshold: float =
                                                 F.when(degraded, F.lit("degradation")))).alias("reasons"),
                         F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).alias("generated_at"))
     out = state_path(spark, data_dir, "reports", "monitoring")
-    report.coalesce(1).write.mode("overwrite").json(out)
+    write_json_report(report, out)
     return spark.read.schema(HEALTH_SCHEMA).json(out)
 
 

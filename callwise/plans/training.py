@@ -29,6 +29,7 @@ from callwise.operators.contract import clean_row
 from callwise.operators.train import ModelSpec
 from callwise.plans.validation import overall_status, validation_report
 from callwise.session import path_exists, state_path
+from callwise.sources.files import write_csv, write_json_report
 from callwise.sources.tables import clean_contacts, current_contacts, load_contract, split_baseline
 
 KEY = schema.CONTACT_ID
@@ -133,20 +134,48 @@ def feature_importance(spark: SparkSession, data_dir: str, spec: ModelSpec = Mod
     return spark.createDataFrame([(schema.FEATURES[i], float(imp[i]), ranks[i]) for i in range(len(imp))], out)
 
 
+class FoldSets:
+    """Training sets of one sampler, built once and shared by every model:
+    the whole training split and, per fold, the other folds (resampled) with
+    the held-out fold (never resampled).  Vectors are persisted until
+    ``release``."""
+
+    def __init__(self, train_rows: DataFrame, sampler: str, k: int, seed: int = schema.SEED):
+        self._folded = ranking.stratified_folds(train_rows, "row_id", "label", k).persist(StorageLevel.MEMORY_AND_DISK)
+        self.k = k
+
+        def vectors(rows):
+            data = resample.resample(rows, sampler, seed) if sampler != "none" else rows
+            return train.vectors_from_arrays(data).persist(StorageLevel.MEMORY_AND_DISK)
+
+        self.full = vectors(train_rows)
+        self.fit_sets = [vectors(self._folded.filter(F.col("fold") != f).drop("fold")) for f in range(k)]
+        self.held_out = [train.vectors_from_arrays(self._folded.filter(F.col("fold") == f).drop("fold"))
+                         for f in range(k)]
+        self.sizes = {"full": self.full.count(), **{f: v.count() for f, v in enumerate(self.fit_sets)}}
+
+    def release(self):
+        for v in [self.full, *self.fit_sets]:
+            v.unpersist()
+        self._folded.unpersist()
+
+
+def _fold_f1_task(sets: FoldSets, codes: dict, spec: ModelSpec, f: int, seed: int = schema.SEED):
+    def run():
+        model = train.fit_pipeline(sets.fit_sets[f], codes, spec, sets.sizes[f], seed)
+        return train.f1_of(train.score_vectors(model, sets.held_out[f]))
+    return run
+
+
 def _cv_f1(train_rows: DataFrame, codes: dict, spec: ModelSpec, k: int, seed: int = schema.SEED) -> list[float]:
     """Positive-class F1 of each of k stratified folds of ``train_rows``
-    (row_id, features, label), fitting on the other folds."""
-    folded = ranking.stratified_folds(train_rows, "row_id", "label", k).persist(StorageLevel.MEMORY_AND_DISK)
+    (row_id, features, label), fitting on the other folds (resampled per the
+    spec inside them only)."""
+    sets = FoldSets(train_rows, spec.sampler, k, seed)
     try:
-        def one(f):
-            def run():
-                model, _ = fit_on(folded.filter(F.col("fold") != f).drop("fold"), codes, spec, seed)
-                scored = train.score_vectors(model, train.vectors_from_arrays(folded.filter(F.col("fold") == f).drop("fold")))
-                return train.f1_of(scored)
-            return run
-        return train.run_parallel([one(f) for f in range(k)])
+        return train.run_parallel([_fold_f1_task(sets, codes, spec, f, seed) for f in range(k)])
     finally:
-        folded.unpersist()
+        sets.release()
 
 
 def cross_validate(spark: SparkSession, data_dir: str, spec: ModelSpec = DEFAULT_SPEC, k: int = 5) -> DataFrame:
@@ -168,14 +197,29 @@ COMPARE_SCHEMA = ("sampler string, model string, accuracy double, precision doub
 
 
 def _compare(spark, p: Prepared, models, samplers=SAMPLERS, folds: int = 5) -> list[tuple]:
-    train_rows, test_rows = _split(p, "train"), _split(p, "test")
+    """Test metrics and k-fold F1 of every (sampler, model).  Each sampler's
+    training sets are resampled once and shared by all models; the fits of
+    one sampler run as concurrent Spark jobs."""
+    train_rows, test_vectors = _split(p, "train"), train.vectors_from_arrays(_split(p, "test"))
     results = []
     for sampler in samplers:
-        for name in models:
-            spec = ModelSpec(name, sampler=sampler)
-            model, _ = fit_on(train_rows, p.codes, spec)
-            q = _evaluate(model, test_rows)
-            cv = _cv_f1(train_rows, p.codes, spec, folds)
+        sets = FoldSets(train_rows, sampler, folds)
+        try:
+            tasks = []
+            for name in models:
+                spec = ModelSpec(name, sampler=sampler)
+
+                def test_task(spec=spec):
+                    model = train.fit_pipeline(sets.full, p.codes, spec, sets.sizes["full"])
+                    return train.quality(train.score_vectors(model, test_vectors)).first().asDict()
+
+                tasks.append(test_task)
+                tasks.extend(_fold_f1_task(sets, p.codes, spec, f) for f in range(folds))
+            out = train.run_parallel(tasks)
+        finally:
+            sets.release()
+        for i, name in enumerate(models):
+            q, cv = out[i * (folds + 1)], out[i * (folds + 1) + 1:(i + 1) * (folds + 1)]
             results.append((sampler, name, q["accuracy"], q["precision"], q["recall"], q["f1"], q["roc_auc"],
                             sum(cv) / len(cv)))
     return results
@@ -213,14 +257,19 @@ def _params_text(params: dict) -> dict:
 
 
 def _grid(p: Prepared, model: str, grid: list[dict], sampler: str = "none", folds: int = 3):
-    train_rows = _split(p, "train")
-    scores = []
-    for params in grid:
-        cv = _cv_f1(train_rows, p.codes, ModelSpec(model, params, sampler), folds)
-        scores.append(sum(cv) / len(cv))
-    best = max(range(len(grid)), key=lambda i: (scores[i], -i))
-    model_fit, _ = fit_on(train_rows, p.codes, ModelSpec(model, grid[best], sampler))
-    test_f1 = _evaluate(model_fit, _split(p, "test"))["f1"]
+    """k-fold F1 of every grid point (fits run concurrently), refit of the
+    best on the whole training split, and its test F1."""
+    sets = FoldSets(_split(p, "train"), sampler, folds)
+    try:
+        tasks = [_fold_f1_task(sets, p.codes, ModelSpec(model, params, sampler), f)
+                 for params in grid for f in range(folds)]
+        f1s = train.run_parallel(tasks)
+        scores = [sum(f1s[i * folds:(i + 1) * folds]) / folds for i in range(len(grid))]
+        best = max(range(len(grid)), key=lambda i: (scores[i], -i))
+        refit = train.fit_pipeline(sets.full, p.codes, ModelSpec(model, grid[best], sampler), sets.sizes["full"])
+    finally:
+        sets.release()
+    test_f1 = _evaluate(refit, _split(p, "test"))["f1"]
     return scores, best, test_f1
 
 
@@ -256,7 +305,7 @@ def run_model_experiments(spark: SparkSession, data_dir: str, select_by: str = "
         p.release()
     spec = {"model_name": model, "sampler": sampler, "params": _params_text(tuned), "selected_by": select_by}
     out = state_path(spark, data_dir, "experiments", "chosen_spec")
-    spark.createDataFrame([(json.dumps(spec),)], "spec string").coalesce(1).write.mode("overwrite").text(out)
+    write_json_report(spark.createDataFrame([(json.dumps(spec),)], "spec string"), out)
     result = [(*r, i == best, _params_text(tuned) if i == best else None) for i, r in enumerate(rows)]
     return spark.createDataFrame(result, COMPARE_SCHEMA + ", selected boolean, tuned_params map<string,string>")
 
@@ -281,22 +330,23 @@ def train_and_publish(spark: SparkSession, data_dir: str, spec: ModelSpec = DEFA
     cur = current_contacts(spark, data_dir)
     is_clean = clean_row(contract, schema.CONTRACT_COLUMNS)
     root = _models_root(spark, data_dir)
-    cur.filter(~is_clean).write.mode("overwrite").parquet(f"{root}/_rejected_rows")
+    cur.filter(~is_clean).write.mode("overwrite").parquet(f"{root}/rejected_rows")
     report = validation_report(cur.filter(is_clean).select(*schema.CONTRACT_COLUMNS, schema.CONTACT_TS), contract)
     if overall_status(report) == "FAIL":
         raise RuntimeError("validation failed; training stopped")
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    version = now.strftime("v_%Y%m%d_%H%M%S_%f")
     p = prepare(spark, data_dir)
     try:
-        p.rows.select(KEY, F.col("label").alias("target"), "features", "split").write.mode("overwrite") \
-            .partitionBy("split").parquet(f"{root}/_last_training_sets")
+        sets = p.rows.select(KEY, *[F.col("features")[i].alias(c) for i, c in enumerate(schema.FEATURES)],
+                             F.col("label").alias("target"), "split")
+        write_csv(sets, f"{root}/training_sets/{version}", partition_by=["split"])
         model, n_fit = fit_on(_split(p, "train"), p.codes, spec)
         test_q = _evaluate(model, _split(p, "test"))
         train_q = _evaluate(model, _split(p, "train"))
     finally:
         p.release()
     accepted = bool(test_q["f1"] >= min_f1 and (test_q["roc_auc"] or 0) >= min_roc_auc)
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    version = now.strftime("v_%Y%m%d_%H%M%S_%f")
     result = {"version": version, "train_rows": train_q["rows"], "test_rows": test_q["rows"],
               "accuracy": test_q["accuracy"], "precision": test_q["precision"], "recall": test_q["recall"],
               "f1": test_q["f1"], "roc_auc": test_q["roc_auc"], "accepted": accepted}
@@ -307,10 +357,10 @@ def train_and_publish(spark: SparkSession, data_dir: str, spec: ModelSpec = DEFA
         def metrics(q):
             return tuple(q[m] for m in ("accuracy", "precision", "recall", "f1", "roc_auc"))
 
-        spark.createDataFrame(
+        write_json_report(spark.createDataFrame(
             [(version, spec.name, spec.sampler, now, _params_text(train.full_params(spec)), metrics(test_q),
-              metrics(train_q), int(n_fit), int(test_q["rows"]), list(schema.FEATURES))], REGISTRY_SCHEMA
-        ).coalesce(1).write.mode("overwrite").json(f"{root}/registry/{version}")
+              metrics(train_q), int(n_fit), int(test_q["rows"]), list(schema.FEATURES))], REGISTRY_SCHEMA),
+            f"{root}/registry/{version}")
     return result
 
 

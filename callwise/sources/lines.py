@@ -14,7 +14,7 @@ has one row per file and is broadcast by adaptive execution when small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from callwise import schema
@@ -139,12 +139,18 @@ def quarantine_reasons(contract: Contract) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*reasons))))
 
 
-def quarantine_lines(lines: DataFrame, contract: Contract) -> DataFrame:
+def quarantine_lines(lines: DataFrame, contract: Contract, seen: Observation | None = None) -> DataFrame:
     """Non-header lines with every reason they fail; ``reasons`` is empty for
-    lines that become clean call records."""
+    lines that become clean call records.
+
+    The result is observed (lines checked), which also keeps a later filter on
+    ``reasons`` from being pushed into the parsing projection, where it would
+    repeat every field's cleaning and cast inside one oversized predicate.
+    """
     body = split_lines(lines).select(
         "file_name", "line_no", "value", "field_count",
         *[clean_field(raw_field(i)).alias(c) for i, c in enumerate(FIELDS)])
     body = body.select("*", *[to_int_truncated(F.col(f"`{c}`")).alias(f"{c}__int")
                               for c in schema.INTEGER_FEATURES])
-    return body.select("file_name", "line_no", "value", quarantine_reasons(contract).alias("reasons"))
+    checked = body.select("file_name", "line_no", "value", quarantine_reasons(contract).alias("reasons"))
+    return checked.observe(seen or Observation(), F.count(F.lit(1)).alias("lines_checked"))

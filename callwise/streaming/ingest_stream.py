@@ -2,10 +2,12 @@
 
 Lines may arrive in any order and batching.  A file's header is its line 1,
 and every line of the file equal to it must be dropped even when it arrives
-before line 1, so headers are tracked per file with
-``applyInPandasWithState``: lines of a file whose line 1 has not arrived yet
-are held in state and released once the header is known.  The typed rows are
-appended to a Parquet file sink whose checkpoint makes every line land
+before line 1, so headers are tracked with ``applyInPandasWithState``: lines
+whose file header has not arrived yet are held in state and released once it
+is known.  A file's lines are spread over ``buckets`` groups by a hash of the
+line number, and line 1 is copied into every group, so one large file is
+handled by many tasks and each group still learns the header.  The typed rows
+are appended to a Parquet file sink whose checkpoint makes every line land
 exactly once across stops and restarts.
 """
 
@@ -15,6 +17,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from callwise.sources.lines import typed_body
@@ -28,11 +31,11 @@ def _strip_cr(v: str) -> str:
 
 
 def release_body_lines(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emits a file's non-header lines once its header (line 1) is known."""
-    (file_name,) = key
+    """Emits a group's non-header lines once its file header (line 1) is known."""
+    file_name = key[0]
     header, pend_no, pend_val = (state.get if state.exists else (None, [], []))
     pend_no, pend_val = list(pend_no or []), list(pend_val or [])
-    frames = [b for b in batches if len(b)]
+    frames = [b[["line_no", "value"]] for b in batches if len(b)]
     rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=["line_no", "value"])
     if header is None:
         first = rows.loc[rows["line_no"] == 1, "value"]
@@ -50,9 +53,22 @@ def release_body_lines(key: tuple, batches: Iterator[pd.DataFrame], state: Group
                             "value": keep["value"]})
 
 
-def header_free(lines: DataFrame) -> DataFrame:
-    """Streaming lines with every header line removed, per file."""
-    return lines.groupBy("file_name").applyInPandasWithState(
+BUCKETS = 16
+
+
+def header_free(lines: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Streaming lines with every header line removed.
+
+    Each line goes to bucket hash(line_no) mod ``buckets`` of its file; line
+    1 goes to all of them.  Line 1 is always a header, so its copies are
+    dropped like any other header line.
+    """
+    spread = lines.select(
+        "file_name", "line_no", "value",
+        F.explode(F.when(F.col("line_no") == 1, F.sequence(F.lit(0), F.lit(buckets - 1)))
+                  .otherwise(F.array(F.pmod(F.xxhash64(F.col("line_no")), F.lit(buckets)).cast("int"))))
+        .alias("bucket"))
+    return spread.groupBy("file_name", "bucket").applyInPandasWithState(
         release_body_lines, LINE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 

@@ -50,6 +50,9 @@ def run_score_stream(stream: DataFrame, out: str, checkpoint: str, model: Pipeli
     checked = parse_and_check(requests)
 
     def write_batch(batch: DataFrame, batch_id: int):
+        # The parsed batch is cached so the valid/rejected split reads it once
+        # and its filters are not pushed back into the parsing projection.
+        batch = batch.persist()
         results = score_checked(model, codes, batch).persist()
         try:
             results.write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
@@ -57,6 +60,7 @@ def run_score_stream(stream: DataFrame, out: str, checkpoint: str, model: Pipeli
                 .parquet(f"{out}/rejected/batch_id={batch_id}")
         finally:
             results.unpersist()
+            batch.unpersist()
 
     writer = checked.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

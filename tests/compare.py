@@ -49,6 +49,8 @@ def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def close(a, b, tol=1e-6) -> bool:
+    if a == b:
+        return True
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, tuple) and isinstance(b, tuple):

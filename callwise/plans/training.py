@@ -70,7 +70,7 @@ def _as_rows(df: DataFrame) -> DataFrame:
 def fit_on(rows: DataFrame, codes: dict, spec: ModelSpec, seed: int = schema.SEED):
     """Resamples (per the spec) and fits; rows are (row_id, features, label)."""
     data = resample.resample(rows, spec.sampler, seed) if spec.sampler != "none" else rows
-    vec = train.vectors_from_arrays(data).persist(StorageLevel.MEMORY_AND_DISK)
+    vec = train.spread_for_training(train.vectors_from_arrays(data)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = vec.count()
         return train.fit_pipeline(vec, codes, spec, n, seed), n
@@ -146,7 +146,7 @@ class FoldSets:
 
         def vectors(rows):
             data = resample.resample(rows, sampler, seed) if sampler != "none" else rows
-            return train.vectors_from_arrays(data).persist(StorageLevel.MEMORY_AND_DISK)
+            return train.spread_for_training(train.vectors_from_arrays(data)).persist(StorageLevel.MEMORY_AND_DISK)
 
         self.full = vectors(train_rows)
         self.fit_sets = [vectors(self._folded.filter(F.col("fold") != f).drop("fold")) for f in range(k)]

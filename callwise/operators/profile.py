@@ -9,6 +9,11 @@ corrections applied to the single result row.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -224,35 +229,63 @@ def code_table(df: DataFrame, string_columns: list[str]) -> DataFrame:
     return distinct.select("column_name", "value", (F.dense_rank().over(w) - 1).cast("int").alias("code"))
 
 
+def _pairwise_moments(columns: list[str], shift: list[float]):
+    """Per-partition pairwise-complete sums for every column pair, as one row."""
+    k = len(columns)
+
+    def run(batches):
+        n = np.zeros((k, k))
+        s1 = np.zeros((k, k))
+        s2 = np.zeros((k, k))
+        sxy = np.zeros((k, k))
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype="float64") - np.asarray(shift)
+            present = ~np.isnan(x)
+            z = np.where(present, x, 0.0)
+            m = present.astype("float64")
+            n += m.T @ m
+            s1 += z.T @ m
+            s2 += (z * z).T @ m
+            sxy += z.T @ z
+        yield pd.DataFrame({"part": [np.concatenate([n.ravel(), s1.ravel(), s2.ravel(), sxy.ravel()])]})
+    return run
+
+
 def correlation_matrix(df: DataFrame, columns: list[str], string_columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are
     non-null; null for fewer than two rows or a constant side.
 
-    Each row emits its (i <= j) value pairs, which feed a partial aggregate
-    keyed by pair in the same stage, so only one small buffer per pair and
-    partition is shuffled.
+    Each task reduces its rows to pairwise-complete counts, sums, sums of
+    squares and cross products (k x k matrices from NumPy matrix products, on
+    values shifted by the column means for numerical stability); Spark sums
+    those per-task matrices and the correlations follow from the totals.
     """
     coded = code_strings(df.select(*[F.col(f"`{c}`") for c in columns]), string_columns)
-    vals = [F.col(f"`{c}`").cast("double") for c in columns]
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    entries = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                                 vals[i].alias("a"), vals[j].alias("b")) for i, j in pairs])
-    long = coded.select(F.inline(entries)).filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-    agg = long.groupBy("i", "j").agg(
-        F.covar_samp("a", "b").alias("cov"), F.stddev_samp("a").alias("sa"),
-        F.stddev_samp("b").alias("sb"), F.count(F.lit(1)).alias("n"))
-    grid = df.sparkSession.createDataFrame(pairs, "i int, j int")
-    r = F.try_divide(F.col("cov"), F.col("sa") * F.col("sb"))
-    r = F.when(F.coalesce(F.col("n"), F.lit(0)) < 2, F.lit(None).cast("double")) \
-        .when((F.col("sa") == 0) | (F.col("sb") == 0), F.lit(None).cast("double")) \
-        .when(F.col("i") == F.col("j"), F.lit(1.0)) \
-        .otherwise(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-    names = F.array(*[F.lit(c) for c in columns])
-    one = grid.join(agg, ["i", "j"], "left").select("i", "j", r.alias("corr"))
-    both = one.unionByName(one.filter(F.col("i") != F.col("j")).select(
-        F.col("j").alias("i"), F.col("i").alias("j"), "corr"))
-    return both.select(F.element_at(names, F.col("i") + 1).alias("column_a"),
-                       F.element_at(names, F.col("j") + 1).alias("column_b"), "corr")
+    coded = coded.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in columns])
+    means = coded.agg(*[F.avg(f"`{c}`").alias(f"m{i}") for i, c in enumerate(columns)]).first()
+    shift = [means[f"m{i}"] or 0.0 for i in range(len(columns))]
+    parts = coded.mapInPandas(_pairwise_moments(columns, shift), "part array<double>")
+    k = len(columns)
+    totals = parts.select(F.posexplode("part").alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("v"))
+    t = np.zeros(4 * k * k)
+    # one row per statistic and pair: 4 k^2 numbers
+    for r in totals.collect():
+        t[r["pos"]] = r["v"]
+    n, s1, s2, sxy = (t[i * k * k:(i + 1) * k * k].reshape(k, k) for i in range(4))
+    rows = []
+    for i in range(k):
+        for j in range(k):
+            m = n[i, j]
+            corr = None
+            if m >= 2:
+                va = s2[i, j] - s1[i, j] ** 2 / m
+                vb = s2[j, i] - s1[j, i] ** 2 / m
+                cov = sxy[i, j] - s1[i, j] * s1[j, i] / m
+                # a side constant over the pair's rows leaves only rounding residue
+                if va > 1e-12 * max(s2[i, j], 1e-300) and vb > 1e-12 * max(s2[j, i], 1e-300):
+                    corr = 1.0 if i == j else float(min(1.0, max(-1.0, cov / math.sqrt(va * vb))))
+            rows.append((columns[i], columns[j], corr))
+    return df.sparkSession.createDataFrame(rows, "column_a string, column_b string, corr double")
 
 
 def contingency_table(df: DataFrame, columns: list[str], target: str = "y",

@@ -277,3 +277,35 @@ def acceptance_gate(spark: SparkSession, data_dir: str, min_f1: float = schema.M
                                                       F.when(~auc_ok, F.lit("roc_auc")))))
     return r.select("version", "f1", "roc_auc", (f1_ok & auc_ok).alias("accepted"),
                     F.when(f1_ok & auc_ok, F.lit(None).cast("string")).otherwise(reason).alias("reason"))
+
+
+def calibration_by_version(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Reliability of served probabilities: per model version and probability
+    decile, the mean served P(yes) against the observed share of yes among
+    calls with a known outcome.  A well calibrated model has them close."""
+    lab = _labelled(spark, data_dir, "probability")
+    cell = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
+    g = lab.groupBy(VERSION, cell.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("score").alias("mean_probability"),
+        F.avg("label").alias("observed_rate"))
+    return g.select(VERSION, "bin", (F.col("bin") / float(bins)).alias("lower"),
+                    ((F.col("bin") + 1) / float(bins)).alias("upper"), "rows", "mean_probability",
+                    "observed_rate", (F.col("observed_rate") - F.col("mean_probability")).alias("gap"))
+
+
+def outcome_arrival_lag(spark: SparkSession, data_dir: str, late_days: int = 30) -> DataFrame:
+    """How long after a call its outcome is first loaded, per calendar month of
+    the call: calls, calls with a known outcome, median and 90th-percentile lag
+    in days, and the share of outcomes loaded more than ``late_days`` after
+    the call.  Live quality figures of a month are provisional until most of
+    its outcomes have arrived."""
+    loads = read_table(spark, data_dir, "contacts")
+    known = F.col(schema.TARGET).isin(schema.POSITIVE, schema.NEGATIVE)
+    per_call = loads.groupBy(schema.CONTACT_ID).agg(
+        F.min(schema.CONTACT_TS).alias("call_ts"),
+        F.min(F.when(known, F.col(schema.LOADED_TS))).alias("first_outcome_ts"))
+    lag = F.datediff(F.col("first_outcome_ts").cast("date"), F.col("call_ts").cast("date"))
+    return per_call.withColumn("lag", lag).groupBy(month_start(F.col("call_ts")).alias("month")).agg(
+        F.count(F.lit(1)).alias("calls"), F.count("lag").alias("with_outcome"),
+        F.percentile("lag", 0.5).alias("median_lag_days"), F.percentile("lag", 0.9).alias("p90_lag_days"),
+        F.try_divide(F.count_if(F.col("lag") > late_days), F.count("lag").cast("double")).alias("late_share"))

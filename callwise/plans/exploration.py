@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from callwise import schema
 from callwise.operators import profile
 from callwise.sources.files import write_json_report
-from callwise.session import state_path
+from callwise.session import run_path
 from callwise.sources.tables import contacts, current_contacts
 
 
@@ -103,7 +103,7 @@ def explore_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
         report = parts[0]
         for p in parts[1:]:
             report = report.unionByName(p)
-        out = state_path(spark, data_dir, "reports", "exploration")
+        out = run_path(spark, data_dir, "reports", "exploration")
         write_json_report(report, out)
     finally:
         cur.unpersist()

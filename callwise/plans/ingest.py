@@ -1,7 +1,7 @@
 """Jobs that turn landed export lines into the typed call table.
 
-``ingest_contact_files`` writes the typed table to Parquet (replacing the
-previous copy) and records an audit row (lines read, headers removed, rows
+``ingest_contact_files`` writes the typed table to a new Parquet folder per
+run (superseding the previous copy, which is kept) and records an audit row (lines read, headers removed, rows
 dropped, null counts before dropping, and the written table's shape) gathered
 with ``observe`` during the same write, so the lines are read once.
 """
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from callwise import schema
 from callwise.sources import lines as raw
-from callwise.session import read_table, state_path
-from callwise.sources.tables import latest_per_key, load_contract
+from callwise.session import read_table, run_path, state_path
+from callwise.sources.tables import load_contract
 
 TYPED_COLUMNS = ["file_name", "line_no"] + schema.CONTRACT_COLUMNS
 
@@ -44,13 +44,14 @@ def quarantine_contact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that cannot become clean call records, with every reason; they
     are written to a side table and the written table is returned."""
     q = raw.quarantine_lines(contact_lines(spark, data_dir), load_contract(spark, data_dir))
-    out = state_path(spark, data_dir, "quarantine", "contact_lines")
-    q.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(out)
+    out = run_path(spark, data_dir, "quarantine", "contact_lines")
+    q.filter(F.size("reasons") > 0).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataFrame, dict]:
-    """Writes the typed table of ``lines`` to ``out`` and returns it with the audit."""
+    """Writes the typed table of ``lines`` to the new folder ``out`` and returns
+    it with the audit."""
     flagged = raw.with_header_flag(lines)
     seen = Observation("lines")
     flagged = flagged.observe(seen, F.count(F.lit(1)).alias("lines_read"),
@@ -64,7 +65,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataF
     typed = typed.observe(before, F.count(F.lit(1)).alias("parsed_rows"),
                           *[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in schema.CONTRACT_COLUMNS])
     kept = raw.drop_unusable(typed)
-    kept.write.mode("overwrite").parquet(out)
+    kept.write.mode("errorifexists").parquet(out)
     written = spark.read.parquet(out)
     parsed = before.get
     audit = {
@@ -79,15 +80,15 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataF
 def ingest_contact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed 17-column call table from the landed export lines, written to
     Parquet with an audit record; returns the written table."""
-    out = state_path(spark, data_dir, "ingested", "contacts")
-    written, audit = ingest_lines(spark, contact_lines(spark, data_dir), out)
+    run = run_path(spark, data_dir, "ingested")
+    written, audit = ingest_lines(spark, contact_lines(spark, data_dir), f"{run}/contacts")
     shape = written.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     audit["rows_written"] = shape
     audit["rows_dropped"] = audit["parsed_rows"] - shape
     audit["column_count"] = len(written.columns)
     audit["column_types"] = {f.name: f.dataType.simpleString() for f in written.schema.fields}
-    spark.createDataFrame([(json.dumps(audit),)], "audit string").coalesce(1).write.mode("overwrite") \
-        .text(state_path(spark, data_dir, "ingested", "audit"))
+    spark.createDataFrame([(json.dumps(audit),)], "audit string").coalesce(1).write.mode("errorifexists") \
+        .text(f"{run}/audit")
     return written
 
 
@@ -99,5 +100,3 @@ def merge_contact_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_latest(spark, read_table(spark, data_dir, "contacts"), target,
                          schema.CONTACT_ID, schema.LOADED_TS)
 
-
-__all__ = ["latest_per_key", "TYPED_COLUMNS"]

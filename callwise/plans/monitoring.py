@@ -20,7 +20,7 @@ from callwise.operators.drift import (distribution_drift as drift_by_distance, d
                                       ks_against_reference, ks_two_sample, quality_comparison as quality)
 from callwise.operators.long import value_counts
 from callwise.sources.files import write_json_report
-from callwise.session import read_table, state_path
+from callwise.session import read_table, run_path
 from callwise.sources.tables import current_contacts, predictions, predictions_with_actuals, split_baseline
 
 VERSION = "model_version"
@@ -241,7 +241,7 @@ def monitor_model_health(spark: SparkSession, data_dir: str, threshold: float =
                         F.array_compact(F.array(F.when(drifted, F.lit("drift")),
                                                 F.when(degraded, F.lit("degradation")))).alias("reasons"),
                         F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).alias("generated_at"))
-    out = state_path(spark, data_dir, "reports", "monitoring")
+    out = run_path(spark, data_dir, "reports", "monitoring")
     write_json_report(report, out)
     return spark.read.schema(HEALTH_SCHEMA).json(out)
 

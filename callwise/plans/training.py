@@ -28,7 +28,7 @@ from callwise.operators.neighbours import knn
 from callwise.operators.contract import clean_row
 from callwise.operators.train import ModelSpec
 from callwise.plans.validation import overall_status, validation_report
-from callwise.session import path_exists, state_path
+from callwise.session import path_exists, run_path, state_path
 from callwise.sources.files import write_csv, write_json_report
 from callwise.sources.tables import clean_contacts, current_contacts, load_contract, split_baseline
 
@@ -304,7 +304,7 @@ def run_model_experiments(spark: SparkSession, data_dir: str, select_by: str = "
     finally:
         p.release()
     spec = {"model_name": model, "sampler": sampler, "params": _params_text(tuned), "selected_by": select_by}
-    out = state_path(spark, data_dir, "experiments", "chosen_spec")
+    out = run_path(spark, data_dir, "experiments", "chosen_spec")
     write_json_report(spark.createDataFrame([(json.dumps(spec),)], "spec string"), out)
     result = [(*r, i == best, _params_text(tuned) if i == best else None) for i, r in enumerate(rows)]
     return spark.createDataFrame(result, COMPARE_SCHEMA + ", selected boolean, tuned_params map<string,string>")
@@ -330,7 +330,7 @@ def train_and_publish(spark: SparkSession, data_dir: str, spec: ModelSpec = DEFA
     cur = current_contacts(spark, data_dir)
     is_clean = clean_row(contract, schema.CONTRACT_COLUMNS)
     root = _models_root(spark, data_dir)
-    cur.filter(~is_clean).write.mode("overwrite").parquet(f"{root}/rejected_rows")
+    cur.filter(~is_clean).write.mode("errorifexists").parquet(run_path(spark, data_dir, "models", "rejected_rows"))
     report = validation_report(cur.filter(is_clean).select(*schema.CONTRACT_COLUMNS, schema.CONTACT_TS), contract)
     if overall_status(report) == "FAIL":
         raise RuntimeError("validation failed; training stopped")
@@ -351,8 +351,8 @@ def train_and_publish(spark: SparkSession, data_dir: str, spec: ModelSpec = DEFA
               "accuracy": test_q["accuracy"], "precision": test_q["precision"], "recall": test_q["recall"],
               "f1": test_q["f1"], "roc_auc": test_q["roc_auc"], "accepted": accepted}
     if accepted:
-        model.write().overwrite().save(f"{root}/{version}/model")
-        p.codes_df.write.mode("overwrite").parquet(f"{root}/{version}/codes")
+        model.write().save(f"{root}/{version}/model")
+        p.codes_df.write.mode("errorifexists").parquet(f"{root}/{version}/codes")
 
         def metrics(q):
             return tuple(q[m] for m in ("accuracy", "precision", "recall", "f1", "roc_auc"))
@@ -434,8 +434,8 @@ def score_contacts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     model, codes_df = load_published(spark, data_dir)
     codes = train.codes_dict(codes_df)
     out = score_records(model, codes, current_contacts(spark, data_dir), [KEY])
-    path = state_path(spark, data_dir, "scored", "contacts")
-    out.write.mode("overwrite").parquet(path)
+    path = run_path(spark, data_dir, "scored", "contacts")
+    out.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -8,9 +8,11 @@ one is created so that tests and single-machine runs work unchanged.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +55,16 @@ def state_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([work_dir(spark), "callwise", source_key(data_dir), *parts])
 
 
+def run_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A fresh folder for one run's output under ``state_path(...)``.
+
+    Every run writes into its own folder, named by the time and a random
+    suffix, so a new result supersedes earlier ones without deleting them.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{state_path(spark, data_dir, *parts)}/run={stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the cluster file system."""
     jvm = spark._jvm

@@ -2,11 +2,10 @@
 
 Requests are deduplicated by request_id within an event-time watermark,
 parsed with a declared (VARIANT) representation, validated, and valid
-records scored with the published model.  Each micro-batch is written with
-``foreachBatch`` to a folder named by its batch id, replacing any earlier
-attempt of the same batch, so a restart after a failure never duplicates
-output; the checkpoint records progress.  Rejected records also go to a
-side table.
+records scored with the published model.  Results are appended to a Parquet
+file sink and rejected records to a second one; each sink's checkpoint and
+commit log make every record land exactly once across stops and restarts,
+and nothing already written is ever rewritten.
 """
 
 from __future__ import annotations
@@ -40,31 +39,24 @@ def score_checked(model: PipelineModel, codes: dict, checked: DataFrame) -> Data
 
 def run_score_stream(stream: DataFrame, out: str, checkpoint: str, model: PipelineModel,
                      codes: dict, watermark: str = "1 day", available_now: bool = True):
-    """Starts the scoring of the streaming requests ``stream``; results go to
-    ``<out>/results`` and rejected records to ``<out>/rejected``."""
+    """Starts the scoring of the streaming requests ``stream``: every result
+    goes to the Parquet sink ``<out>/results`` and rejected records also to
+    ``<out>/rejected``, each sink exactly-once through its own checkpoint."""
     # Watermarks need a zoned timestamp; the logged time is zone-free, so an
     # event-time column is derived for the watermark only.
     requests = (stream.withColumn("_event_ts", F.col("received_ts").cast("timestamp"))
                 .withWatermark("_event_ts", watermark)
                 .dropDuplicatesWithinWatermark(["request_id"]))
-    checked = parse_and_check(requests)
-
-    def write_batch(batch: DataFrame, batch_id: int):
-        # The parsed batch is cached so the valid/rejected split reads it once
-        # and its filters are not pushed back into the parsing projection.
-        batch = batch.persist()
-        results = score_checked(model, codes, batch).persist()
-        try:
-            results.write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
-            results.filter(F.col("status") == "rejected").write.mode("overwrite") \
-                .parquet(f"{out}/rejected/batch_id={batch_id}")
-        finally:
-            results.unpersist()
-            batch.unpersist()
-
-    writer = checked.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    # Observed so the valid/rejected filters stay out of the parsing projection.
+    checked = parse_and_check(requests).observe("score_requests_checked", F.count(F.lit(1)).alias("records"))
+    results = score_checked(model, codes, checked)
+    queries = []
+    for name, frame in (("results", results), ("rejected", results.filter(F.col("status") == "rejected"))):
+        writer = (frame.writeStream.format("parquet").outputMode("append")
+                  .option("checkpointLocation", f"{checkpoint}/{name}"))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        queries.append(writer.start(f"{out}/{name}"))
     if available_now:
-        query.awaitTermination()
-    return query
+        for q in queries:
+            q.awaitTermination()
+    return queries

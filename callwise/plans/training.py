@@ -148,11 +148,20 @@ class FoldSets:
             data = resample.resample(rows, sampler, seed) if sampler != "none" else rows
             return train.spread_for_training(train.vectors_from_arrays(data)).persist(StorageLevel.MEMORY_AND_DISK)
 
-        self.full = vectors(train_rows)
-        self.fit_sets = [vectors(self._folded.filter(F.col("fold") != f).drop("fold")) for f in range(k)]
+        def build(rows):
+            def run():
+                v = vectors(rows)
+                return v, v.count()
+            return run
+
+        # the k + 1 training sets are resampled as concurrent jobs
+        built = train.run_parallel([build(train_rows)] + [
+            build(self._folded.filter(F.col("fold") != f).drop("fold")) for f in range(k)])
+        self.full, full_n = built[0]
+        self.fit_sets = [v for v, _ in built[1:]]
         self.held_out = [train.vectors_from_arrays(self._folded.filter(F.col("fold") == f).drop("fold"))
                          for f in range(k)]
-        self.sizes = {"full": self.full.count(), **{f: v.count() for f, v in enumerate(self.fit_sets)}}
+        self.sizes = {"full": full_n, **{f: n for f, (_, n) in enumerate(built[1:])}}
 
     def release(self):
         for v in [self.full, *self.fit_sets]:
@@ -196,10 +205,11 @@ COMPARE_SCHEMA = ("sampler string, model string, accuracy double, precision doub
                   "f1 double, roc_auc double, cv_f1_mean double")
 
 
-def _compare(spark, p: Prepared, models, samplers=SAMPLERS, folds: int = 5) -> list[tuple]:
+def _compare(spark, p: Prepared, models, samplers=None, folds: int = 5) -> list[tuple]:
     """Test metrics and k-fold F1 of every (sampler, model).  Each sampler's
     training sets are resampled once and shared by all models; the fits of
     one sampler run as concurrent Spark jobs."""
+    samplers = SAMPLERS if samplers is None else samplers
     train_rows, test_vectors = _split(p, "train"), train.vectors_from_arrays(_split(p, "test"))
     results = []
     for sampler in samplers:

@@ -91,3 +91,17 @@ def test_score_stream_matches_batch_rules(spark, data_root):
 def test_health_row(spark, data_root):
     r = monitoring.monitor_model_health(spark, os.path.join(data_root, "sf0.001")).first()
     assert r.feature_count == 7 and r.retrain == (r.drift_pct > 30 or r.degraded)
+
+
+def test_experiment_selection_and_tuning(spark, data_root, monkeypatch):
+    # a reduced menu keeps the test short; the selection and tuning logic is the same
+    monkeypatch.setattr(training, "SAMPLERS", ("none",))
+    monkeypatch.setattr(training, "EXPERIMENT_MODELS", ("decision_tree", "random_forest"))
+    small_grid = [{"n_estimators": 10, "max_depth": d, "min_samples_leaf": 1, "class_weight": w}
+                  for d in (5, None) for w in ("balanced", None)]
+    monkeypatch.setitem(training.GRIDS, "random_forest", small_grid)
+    out = training.run_model_experiments(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert len(out) == 2 and sum(r.selected for r in out) == 1
+    chosen = next(r for r in out if r.selected)
+    assert chosen.f1 == max(r.f1 for r in out)
+    assert chosen.tuned_params is not None

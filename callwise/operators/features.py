@@ -30,7 +30,7 @@ def apply_encoding(df: DataFrame, codes: DataFrame, columns: list[str] = schema.
     return coded.withColumn("unseen", unseen.cast("array<string>"))
 
 
-def encode_features(df: DataFrame, codes: DataFrame, features: list[str] = schema.FEATURES,
+def encode_features(df: DataFrame, codes: DataFrame,
                     string_columns: list[str] = schema.STRING_FEATURES) -> DataFrame:
     """Replaces string features by their codes, keeping contract order."""
     return apply_codes(df, codes, string_columns)

@@ -423,19 +423,18 @@ def scoring_reason(codes: dict) -> F.Column:
 
 
 def score_records(model: PipelineModel, codes: dict, records: DataFrame, keys: list[str]) -> DataFrame:
-    """Scores the 16-feature records: prediction, probability (4 places,
-    half-even), tier on the unrounded probability, and the reason for
-    records that cannot be scored."""
+    """Scores the 16-feature records in one pass: prediction, probability (4
+    places, half-even), tier on the unrounded probability, and for records
+    that cannot be scored the first failing field as ``reason`` with null
+    scores.  Every record goes through the model once; the scores of
+    unscorable records (null or unknown features) are masked."""
     with_reason = records.withColumn("reason", scoring_reason(codes))
-    ok = with_reason.filter(F.col("reason").isNull())
-    scored = model.transform(ok).withColumn("_p", train.p_yes())
-    scored = scored.select(*keys, F.when(F.col("_p") > 0.5, "yes").otherwise("no").alias("prediction"),
-                           F.bround("_p", 4).alias("probability"), tier(F.col("_p")).alias("tier"),
-                           F.lit(None).cast("string").alias("reason"))
-    rejected = with_reason.filter(F.col("reason").isNotNull()).select(
-        *keys, F.lit(None).cast("string").alias("prediction"), F.lit(None).cast("double").alias("probability"),
-        F.lit(None).cast("string").alias("tier"), "reason")
-    return scored.unionByName(rejected)
+    scored = model.transform(with_reason).withColumn("_p", train.p_yes())
+    ok = F.col("reason").isNull()
+    return scored.select(
+        *keys, F.when(ok, F.when(F.col("_p") > 0.5, "yes").otherwise("no")).alias("prediction"),
+        F.when(ok, F.bround("_p", 4)).alias("probability"), F.when(ok, tier(F.col("_p"))).alias("tier"),
+        "reason")
 
 
 def score_contacts_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Continuous scoring of logged scoring requests.
 
 Requests are deduplicated by request_id within an event-time watermark,
-parsed with a declared (VARIANT) representation, validated, and valid
-records scored with the published model.  Results are appended to a Parquet
-file sink and rejected records to a second one; each sink's checkpoint and
-commit log make every record land exactly once across stops and restarts,
-and nothing already written is ever rewritten.
+parsed with a declared (VARIANT) representation, validated, and scored with
+the published model in one pass (scores of rejected records are masked).
+Results are appended to a Parquet file sink; a second stream reads the
+committed results and appends the rejected ones to a side table.  Each
+sink's checkpoint and commit log make every record land exactly once across
+stops and restarts, and nothing already written is ever rewritten.
 """
 
 from __future__ import annotations
@@ -18,45 +19,51 @@ from callwise.sources.requests import parse_and_check
 
 REQUEST_SCHEMA = "request_id long, received_ts timestamp_ntz, endpoint string, body string"
 RESULT_COLUMNS = ["request_id", "record_no", "status", "prediction", "probability", "tier", "reason"]
+RESULT_SCHEMA = ("request_id bigint, record_no int, status string, prediction string, probability double, "
+                 "tier string, reason string")
 
 
 def score_checked(model: PipelineModel, codes: dict, checked: DataFrame) -> DataFrame:
-    """Results for parsed-and-checked records: scored, or rejected with a reason."""
+    """Results for parsed-and-checked records in one pass: 'scored' with
+    prediction, probability and tier, or 'rejected' with a reason and null
+    scores (failed checks, or a category the model does not know)."""
     from callwise.plans.training import score_records
-    valid = checked.filter(F.size("reasons") == 0)
-    scored = score_records(model, codes, valid, ["request_id", "record_no"])
-    scored = scored.select("request_id", "record_no",
-                           F.when(F.col("reason").isNull(), "scored").otherwise("rejected").alias("status"),
-                           "prediction", "probability", "tier",
-                           F.when(F.col("reason").isNotNull(), F.concat(F.lit("unknown:"), F.col("reason")))
-                           .alias("reason"))
-    rejected = checked.filter(F.size("reasons") > 0).select(
-        "request_id", "record_no", F.lit("rejected").alias("status"),
-        F.lit(None).cast("string").alias("prediction"), F.lit(None).cast("double").alias("probability"),
-        F.lit(None).cast("string").alias("tier"), F.concat_ws(",", "reasons").alias("reason"))
-    return scored.unionByName(rejected)
+    out = score_records(model, codes, checked, ["request_id", "record_no", "reasons"])
+    valid = F.size("reasons") == 0
+    scored = valid & F.col("reason").isNull()
+    reason = (F.when(~valid, F.concat_ws(",", "reasons"))
+              .when(F.col("reason").isNotNull(), F.concat(F.lit("unknown:"), F.col("reason"))))
+    return out.select("request_id", "record_no",
+                      F.when(scored, "scored").otherwise("rejected").alias("status"),
+                      *[F.when(scored, F.col(c)).alias(c) for c in ("prediction", "probability", "tier")],
+                      reason.alias("reason"))
 
 
 def run_score_stream(stream: DataFrame, out: str, checkpoint: str, model: PipelineModel,
                      codes: dict, watermark: str = "1 day", available_now: bool = True):
-    """Starts the scoring of the streaming requests ``stream``: every result
-    goes to the Parquet sink ``<out>/results`` and rejected records also to
-    ``<out>/rejected``, each sink exactly-once through its own checkpoint."""
+    """Starts the scoring of the streaming requests ``stream``.  Every result
+    is appended to the Parquet sink ``<out>/results``; a second stream reads
+    the committed results and appends the rejected ones to ``<out>/rejected``.
+    Each sink is exactly-once through its own checkpoint."""
     # Watermarks need a zoned timestamp; the logged time is zone-free, so an
     # event-time column is derived for the watermark only.
     requests = (stream.withColumn("_event_ts", F.col("received_ts").cast("timestamp"))
                 .withWatermark("_event_ts", watermark)
                 .dropDuplicatesWithinWatermark(["request_id"]))
-    # Observed so the valid/rejected filters stay out of the parsing projection.
-    checked = parse_and_check(requests).observe("score_requests_checked", F.count(F.lit(1)).alias("records"))
-    results = score_checked(model, codes, checked)
-    queries = []
-    for name, frame in (("results", results), ("rejected", results.filter(F.col("status") == "rejected"))):
+    results = score_checked(model, codes, parse_and_check(requests))
+    spark = stream.sparkSession
+
+    def start(frame: DataFrame, name: str):
         writer = (frame.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", f"{checkpoint}/{name}"))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        queries.append(writer.start(f"{out}/{name}"))
+        return writer.start(f"{out}/{name}")
+
+    first = start(results, "results")
+    if available_now:
+        first.awaitTermination()
+    committed = spark.readStream.schema(RESULT_SCHEMA).parquet(f"{out}/results")
+    second = start(committed.filter(F.col("status") == "rejected"), "rejected")
     if available_now:
-        for q in queries:
-            q.awaitTermination()
-    return queries
+        second.awaitTermination()
+    return [first, second]

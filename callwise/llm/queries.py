@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callwise.llm.decontamination import benchmark_matches
 from callwise.llm.line_rules import clean_documents
 from callwise.llm.quality_model import fit_quality_model, score_quality
+from callwise.llm.simhash import near_duplicate_groups
 from callwise.llm.toxicity import fit_toxicity_model
 from callwise.session import read_table
 
@@ -38,3 +40,17 @@ def _judged(scored: DataFrame, threshold: float) -> DataFrame:
 def line_cleaning(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Statistics of each document's words and lines, and whether it is kept."""
     return clean_documents(read_table(spark, sf_dir, "documents"), ["doc_id"], "text", with_text=False)
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of each document."""
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"), "doc_id", "text")
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of each document that stand in a benchmark item, and those items."""
+    found = benchmark_matches(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"),
+                              ["doc_id"], "text", "item_id", "text")
+    items = "array_sort(array_distinct(matches.match_items))"
+    return found.selectExpr("doc_id", "n_words", "n_hit", f"bigint(size({items})) AS n_items",
+                            f"sha2(array_join({items}, ','), 256) AS items_sha256", "n_hit > 0 AS contaminated")

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 ARROW_TYPES = {
     "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
     "string": pa.string(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32()),
+    "array<string>": pa.list_(pa.string()),
     "array<bigint>": pa.list_(pa.int64()),
 }
 ROWS_AT_ONCE = 1000

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callwise.llm.decontamination import benchmark_matches
 from callwise.llm.line_rules import clean_documents
 from callwise.llm.quality_model import fit_quality_model, score_quality
+from callwise.llm.repeated_passages import remove_repeated_passages
 from callwise.llm.simhash import near_duplicate_groups
 from callwise.llm.toxicity import fit_toxicity_model
 from callwise.session import read_table
@@ -54,3 +55,10 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     items = "array_sort(array_distinct(matches.match_items))"
     return found.selectExpr("doc_id", "n_words", "n_hit", f"bigint(size({items})) AS n_items",
                             f"sha2(array_join({items}, ','), 256) AS items_sha256", "n_hit > 0 AS contaminated")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte passages that also
+    stand elsewhere."""
+    cut = remove_repeated_passages(read_table(spark, sf_dir, "documents"), ["doc_id"], "doc_id", "text")
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("rest", 256).alias("kept_sha256"))

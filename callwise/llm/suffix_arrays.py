@@ -47,7 +47,7 @@ def sort_suffixes(first: np.ndarray, width: int, depth: int) -> np.ndarray:
 def common_prefixes(packed: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """Bytes that each suffix in ``order`` shares with the one before, up to ``most``.
 
-    Uses Kasai's bound: a suffix that starts d bytes later shares at most d
+    ``order`` must be complete, not only up to some depth.  Uses Kasai's bound: a suffix that starts d bytes later shares at most d
     bytes less with its predecessor.  Positions are filled in from coarse to
     fine steps, each starting at the bound its left neighbour gives.
     """
@@ -65,9 +65,7 @@ def common_prefixes(packed: np.ndarray, order: np.ndarray, most: int) -> np.ndar
         while len(open_):
             x, y = at[open_] + length[open_], before[at[open_]] + length[open_]
             differ = ends[np.minimum(x, n)] ^ ends[np.minimum(y, n)]
-            equal = np.where(differ == 0, 8, 0)
-            some = differ > 0
-            equal[some] = (64 - np.frexp(differ[some].astype(np.float64))[1]) // 8
+            equal = sum((differ >> np.uint64(shift) == 0).astype(np.int64) for shift in range(0, 64, 8))
             length[open_] += np.minimum(equal, n - np.maximum(x, y))
             open_ = open_[(equal == 8) & (np.maximum(x, y) + 8 < n) & (length[open_] < most)]
         shared[at] = np.minimum(length, most)

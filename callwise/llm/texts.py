@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callwise.session import work_dir
+
 ARROW_TYPES = {
     "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
     "string": pa.string(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32()),
@@ -23,13 +26,22 @@ def utf8(column: str):
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new folder under the shared work folder and read back,
+    so that later steps do not compute it again, even after losing executors."""
+    path = f"{work_dir(df.sparkSession)}/callwise/texts/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def map_texts(df: DataFrame, keep: list[str], text_col: str, fields: dict[str, str],
-              function: Callable[[list[bytes]], dict]) -> DataFrame:
+              function: Callable[..., dict], also: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` columns of ``df`` plus the columns ``function`` makes of each text.
 
-    ``function`` gets a list of UTF-8 texts and returns one sequence per name in
-    ``fields`` (name to Spark type).  Only the kept columns and the text are
-    read, in Arrow batches that are worked off in small slices.
+    ``function`` gets a list of UTF-8 texts, and one list for each column in
+    ``also``, and returns one sequence per name in ``fields`` (name to Spark
+    type).  Only the columns named are read, in Arrow batches that are worked
+    off in small slices.
     """
     schema = T.StructType([df.schema[c] for c in keep])
     for name, kind in fields.items():
@@ -39,12 +51,12 @@ def map_texts(df: DataFrame, keep: list[str], text_col: str, fields: dict[str, s
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(start, ROWS_AT_ONCE)
-                made = function(batch.column(batch.num_columns - 1).to_pylist())
+                made = function(*(c.to_pylist() for c in batch.columns[len(keep):]))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:-1], *(pa.array(made[n], ARROW_TYPES[k]) for n, k in fields.items())],
+                    [*batch.columns[:len(keep)], *(pa.array(made[n], ARROW_TYPES[k]) for n, k in fields.items())],
                     names=schema.names)
 
-    return df.select(*keep, utf8(text_col).alias("utf8_text")).mapInArrow(run, schema)
+    return df.select(*keep, utf8(text_col), *also).mapInArrow(run, schema)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,

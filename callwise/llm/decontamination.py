@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callwise.llm.suffix_arrays import find, sort_suffixes
+from callwise.llm.suffix_arrays import find, sort_suffixes, spread
 from callwise.llm.texts import map_texts, utf8
 
 #: Upper case to lower case; every other byte that is no digit, letter or part
@@ -59,13 +59,6 @@ def item_suffixes(texts: list[bytes], window: int) -> ItemSuffixes:
                         places[:, 0], places[:, 1])
 
 
-def _spread(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of the ranges, and for each the range it comes from."""
-    sizes = ends - starts
-    owner = np.repeat(np.arange(len(starts)), sizes)
-    return np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + starts[owner], owner
-
-
 def shard_matches(texts: list[bytes], items: ItemSuffixes) -> dict:
     """Longest matches of the items in each text of a shard."""
     number, parts, sizes = items.numbers.get, [], []
@@ -83,19 +76,19 @@ def shard_matches(texts: list[bytes], items: ItemSuffixes) -> dict:
     known = np.concatenate([[0], words > 0, [0]]).astype(np.int8)
     run_starts, run_ends = np.flatnonzero(np.diff(known) == 1), np.flatnonzero(np.diff(known) == -1)
     long_enough = run_ends - run_starts >= items.lengths.min()
-    places, _ = _spread(run_starts[long_enough], run_ends[long_enough] + 1)
+    places, _ = spread(run_starts[long_enough], run_ends[long_enough] + 1)
     if not len(places):
         return out
     shard = words[places]
     order = sort_suffixes(shard, 1, items.windows.shape[1])
     low, high = find(shard, order, items.windows, items.lengths)
-    hits, window = _spread(low, high)
+    hits, window = spread(low, high)
     if not len(hits):
         return out
     place = places[order[hits]]
 
     # Windows that follow each other in the same item and text are one match.
-    of_item, hit = _spread(items.first[window], items.first[window + 1])
+    of_item, hit = spread(items.first[window], items.first[window + 1])
     at, item, offset, length = place[hit], items.item[of_item], items.offset[of_item], items.lengths[window[hit]]
     ranked = np.lexsort((at, at - offset, item))
     at, item, offset, length = at[ranked], item[ranked], offset[ranked], length[ranked]

@@ -9,8 +9,10 @@ from callwise.llm.decontamination import benchmark_matches
 from callwise.llm.line_rules import clean_documents
 from callwise.llm.quality_model import fit_quality_model, score_quality
 from callwise.llm.repeated_passages import remove_repeated_passages
+from callwise.llm.sentencepiece_stream import decode_ids, encode_texts, load_vocabulary
 from callwise.llm.simhash import near_duplicate_groups
 from callwise.llm.toxicity import fit_toxicity_model
+from callwise.llm.warc import read_archives, write_archives
 from callwise.session import read_table
 
 #: Rows with this condition are kept out of every fit, to measure on.
@@ -62,3 +64,30 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     stand elsewhere."""
     cut = remove_repeated_passages(read_table(spark, sf_dir, "documents"), ["doc_id"], "doc_id", "text")
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("rest", 256).alias("kept_sha256"))
+
+
+def encode_and_verify(docs: DataFrame) -> DataFrame:
+    """SentencePiece ids of each text, and whether decoding them gives back the
+    text exactly."""
+    vocabulary = load_vocabulary()
+    hashed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("before", F.xxhash64("text"))
+    encoded = encode_texts(hashed, ["doc_id", "before"], "text", vocabulary)
+    decoded = decode_ids(encoded, ["doc_id", "before", "ids"], "ids", vocabulary)
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_ids"), "ids",
+                          (F.xxhash64("decoded") == F.col("before")).alias("exact"))
+
+
+def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SentencePiece ids of each document."""
+    return encode_and_verify(read_table(spark, sf_dir, "documents"))
+
+
+def web_archive_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to web archives, read these back and list their records."""
+    pages = read_table(spark, sf_dir, "pages")
+    records = read_archives(spark, write_archives(pages, "page_id", "url", "html"))
+    page = "bigint(regexp_extract({}, '^<urn:page:(.*)>$', 1))"
+    return records.selectExpr(
+        f"{page.format('record_id')} AS page_id", "payload_bytes", "substring_index(payload_digest, ':', -1) AS payload_digest",
+        "record_type", f"{page.format('refers_to')} AS refers_to",
+        "record_type = 'revisit' OR concat('sha256:', sha2(payload, 256)) = payload_digest AS intact")

@@ -264,9 +264,10 @@ def _cut(texts: list[bytes], spans: list[list[dict] | None], length: int) -> dic
     return out
 
 
-def remove_repeated_passages(docs: DataFrame, keep: list[str], id_col: str, text_col: str, length: int = 400) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, keep: list[str], id_col: str, text_col: str, length: int = 400,
+                             as_text: bool = False) -> DataFrame:
     """``keep`` columns, ``n_bytes``, ``n_removed``, ``n_spans`` and ``rest``, the
-    bytes left of every text.
+    bytes left of every text, or with ``as_text`` its whole characters.
 
     Every place of a repeated passage is removed, the first included.  Null
     counts as an empty text.  Ids are taken as unique; a text without an id
@@ -275,5 +276,10 @@ def remove_repeated_passages(docs: DataFrame, keep: list[str], id_col: str, text
     spans = (repeated_spans(docs, id_col, text_col, length).groupBy(F.col("id").alias("span_id"))
              .agg(F.collect_list(F.struct("start", "starts")).alias("repeated_spans")))
     joined = docs.join(spans, docs[id_col] == spans.span_id, "left")
-    return map_texts(joined, keep, text_col, {"n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint", "rest": "binary"},
-                     lambda texts, found: _cut(texts, found, length), also=("repeated_spans",))
+
+    def cut(texts: list[bytes], found: list) -> dict:
+        out = _cut(texts, found, length)
+        return {**out, "rest": [r.decode("utf-8", "ignore") for r in out["rest"]]} if as_text else out
+
+    return map_texts(joined, keep, text_col, {"n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint",
+                                              "rest": "string" if as_text else "binary"}, cut, also=("repeated_spans",))

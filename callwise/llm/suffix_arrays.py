@@ -5,6 +5,13 @@ from __future__ import annotations
 import numpy as np
 
 
+def spread(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges, and for each the range it comes from."""
+    sizes = ends - starts
+    owner = np.repeat(np.arange(len(starts)), sizes)
+    return np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + starts[owner], owner
+
+
 def packed_bytes(text: np.ndarray) -> np.ndarray:
     """The 8 bytes from each position on as one big-endian number (zeros beyond the end)."""
     padded = np.concatenate([text, np.zeros(7, np.uint8)]).astype(np.uint64)

@@ -35,13 +35,13 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def map_texts(df: DataFrame, keep: list[str], text_col: str, fields: dict[str, str],
-              function: Callable[..., dict], also: tuple[str, ...] = ()) -> DataFrame:
+              function: Callable[..., dict], also: tuple[str, ...] = (), rows: int = ROWS_AT_ONCE) -> DataFrame:
     """``keep`` columns of ``df`` plus the columns ``function`` makes of each text.
 
     ``function`` gets a list of UTF-8 texts, and one list for each column in
     ``also``, and returns one sequence per name in ``fields`` (name to Spark
     type).  Only the columns named are read, in Arrow batches that are worked
-    off in small slices.
+    off in slices of ``rows``.
     """
     schema = T.StructType([df.schema[c] for c in keep])
     for name, kind in fields.items():
@@ -49,11 +49,12 @@ def map_texts(df: DataFrame, keep: list[str], text_col: str, fields: dict[str, s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(start, ROWS_AT_ONCE)
+            for start in range(0, whole.num_rows, rows):
+                batch = whole.slice(start, rows)
                 made = function(*(c.to_pylist() for c in batch.columns[len(keep):]))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:len(keep)], *(pa.array(made[n], ARROW_TYPES[k]) for n, k in fields.items())],
+                    [*batch.columns[:len(keep)], *(made[n] if isinstance(made[n], pa.Array) else pa.array(made[n], ARROW_TYPES[k])
+                                                      for n, k in fields.items())],
                     names=schema.names)
 
     return df.select(*keep, utf8(text_col), *also).mapInArrow(run, schema)

@@ -181,19 +181,33 @@ def encode_texts(df: DataFrame, keep: list[str], text_col: str, vocabulary: Piec
         ends = np.cumsum([0, *map(len, parts)])
         return {out_col: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))}
 
-    return map_texts(df, keep, text_col, {out_col: "array<int>"}, encode, rows=5000)
+    return map_texts(df, keep, text_col, {out_col: "array<int>"}, encode, rows=3000)
 
 
 def decode_ids(df: DataFrame, keep: list[str], ids_col: str, vocabulary: PieceVocabulary, out_col: str = "decoded") -> DataFrame:
-    """``keep`` columns and the text of every id array; null gives an empty text."""
+    """``keep`` columns and the text of every id array; null gives an empty text.
+    The ids must come from whole texts, as those of ``encode_texts`` do."""
     names = [*keep, out_col]
+    sizes = np.array([len(b) for b in vocabulary.bytes_of])
+    first, joined = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(vocabulary.bytes_of), np.uint8)
+
+    def decode(lists: pa.ListArray) -> pa.StringArray:
+        """All texts at once: the bytes of every id side by side, without the
+        space before each text."""
+        ids = lists.flatten().to_numpy()
+        places, _ = spread(first[ids], first[ids] + sizes[ids])
+        counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[ids])])[np.concatenate([[0], np.cumsum(counts)])]
+        full = np.flatnonzero(np.diff(ends))
+        data = np.delete(joined[places], ends[full])
+        ends = ends - np.concatenate([[0], np.cumsum(np.diff(ends) > 0)])
+        return pa.StringArray.from_buffers(len(lists), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data))
 
     def run(batches):
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                texts = [vocabulary.decode(ids or ()) for ids in batch.column(len(keep)).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], names=names)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], decode(batch.column(len(keep)))], names=names)
 
     source = df.select(*keep, ids_col)
     return source.mapInArrow(run, df.select(*keep).schema.add(out_col, "string"))

@@ -88,7 +88,7 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
-                       max_rows: int = 8000, max_features: int = 4000, swap_penalty: float = 4.0,
+                       max_rows: int = 8000, max_features: int = 4000, swap_penalty: float = 100.0,
                        rounds: int = 300) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled texts, chosen by a hash of their ids.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callwise import schema
 
 # A plain decimal: optional sign, digits, optional '.' and digits, with at least one digit.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def strip_one_cr(c: Column) -> Column:

@@ -71,11 +71,25 @@ def score_counts(df: DataFrame, keys: list[str], score: str, label: str = "label
         F.sum(1 - F.col(label)).cast("bigint").alias("neg"))
 
 
+#: Score ranges whose running sums are taken apart from each other.
+SCORE_CELLS = 4096
+
+
 def roc_auc_from_counts(counts: DataFrame, keys: list[str], score: str) -> DataFrame:
     """Exact ROC-AUC (ties count one half) from per-score counts; null when a
-    group lacks either class."""
-    w = Window.partitionBy(*keys).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    below = counts.withColumn("_neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    group lacks either class.
+
+    Scores are dealt into ranges: the negatives below a score are those of lower
+    ranges plus those below it in its own range, so no task sorts all scores.
+    """
+    cell = F.least(F.greatest(F.floor(F.col(score) * SCORE_CELLS), F.lit(0)), F.lit(SCORE_CELLS)).alias("_cell")
+    counts = counts.select("*", cell)
+    before = Window.partitionBy(*keys).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    lower = (counts.groupBy(*keys, "_cell").agg(F.sum("neg").alias("_cell_neg"))
+             .select(*keys, "_cell", F.coalesce(F.sum("_cell_neg").over(before), F.lit(0)).alias("_lower")))
+    w = Window.partitionBy(*keys, "_cell").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    below = (counts.withColumn("_in_cell", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+             .join(lower, [*keys, "_cell"]).withColumn("_neg_below", F.col("_in_cell") + F.col("_lower")))
     agg = below.groupBy(*keys).agg(
         F.sum("pos").cast("bigint").alias("positives"), F.sum("neg").cast("bigint").alias("negatives"),
         F.sum(F.col("pos") * (F.col("_neg_below") + F.col("neg") / 2.0)).alias("_wins"))
@@ -151,3 +165,23 @@ def pr_curve(df: DataFrame, keys: list[str], score: str = "score", label: str =
     pts = pts.withColumn("_area", F.coalesce(step, F.lit(0.0)))
     return pts.select(*keys, "point", "threshold", "precision", "recall",
                       F.sum("_area").over(full).alias("pr_auc"))
+
+
+def best_threshold(scored: DataFrame, keys: list[str], score: str = "score", label: str = "label") -> DataFrame:
+    """Per group, the distinct score that as a cut-off (at or above: positive)
+    gives the best F1; the highest one wins a tie."""
+    counts = scored.groupBy(*keys, score).agg(F.count("*").alias("n"), F.sum(label).alias("pos"))
+    down = Window.partitionBy(*keys).orderBy(F.desc(score))
+    whole = Window.partitionBy(*keys)
+    default = F.col(score) > 0.5
+    sums = counts.select(
+        *keys, score, F.sum("n").over(down).alias("selected"), F.sum("pos").over(down).alias("tp"),
+        F.sum("n").over(whole).alias("rows"), F.sum("pos").over(whole).alias("positives"),
+        F.sum(F.when(default, F.col("n")).otherwise(0)).over(whole).alias("default_selected"),
+        F.sum(F.when(default, F.col("pos")).otherwise(0)).over(whole).alias("default_tp"))
+    f1 = safe_ratio(2 * F.col("tp"), F.col("selected") + F.col("positives"))
+    best = sums.groupBy(*keys).agg(F.max_by(F.struct("*"), F.struct(f1, score)).alias("b")).select("b.*")
+    return best.select(
+        *keys, "rows", F.col(score).alias("threshold"), "selected", safe_ratio(F.col("tp"), F.col("selected")).alias("precision"),
+        safe_ratio(F.col("tp"), F.col("positives")).alias("recall"), f1.alias("f1"),
+        safe_ratio(2 * F.col("default_tp"), F.col("default_selected") + F.col("positives")).alias("default_f1"))

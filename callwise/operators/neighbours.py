@@ -159,24 +159,27 @@ def _search(pts: DataFrame, k: int, max_block: int, seed: int) -> DataFrame | No
         *[F.max(F.col("x")[i]).alias(f"hi{i}") for i in range(dim)])
     boxes = boxes.select("cell", "sub", F.array(*[f"lo{i}" for i in range(dim)]).alias("lo"),
                          F.array(*[f"hi{i}" for i in range(dim)]).alias("hi"))
-    q = pts.join(own_r, "id", "left").withColumn("_r", radius)
-    q = q.select("id", "x", F.col("cell").alias("own_cell"), F.col("sub").alias("own_sub"), "_r",
+    # Blocks are ruled out by the exact squared distance.  Its root is rounded and
+    # only chooses the grid cells, so it gets a margin.
+    q = pts.join(own_r, "id", "left").withColumn("_r", radius * (1 + 1e-9) + 1e-9) \
+        .withColumn("_r2", F.when(radius == math.inf, F.lit(math.inf)).otherwise(F.col("_r2")))
+    q = q.select("id", "x", F.col("cell").alias("own_cell"), F.col("sub").alias("own_sub"), "_r2",
                  (F.col("x")[widest[0]] - F.col("_r")).alias("_a_lo"), (F.col("x")[widest[0]] + F.col("_r")).alias("_a_hi"),
                  (F.col("x")[widest[1]] - F.col("_r")).alias("_b_lo"), (F.col("x")[widest[1]] + F.col("_r")).alias("_b_hi"))
     for col, sp in (("_a_lo", 0), ("_a_hi", 0), ("_b_lo", 1), ("_b_hi", 1)):
         q = bucketize(q, splits[sp], col, col + "_c")
-    q = q.select("id", "x", "own_cell", "own_sub", "_r",
+    q = q.select("id", "x", "own_cell", "own_sub", "_r2",
                  F.explode(F.sequence(F.col("_a_lo_c").cast("int"), F.col("_a_hi_c").cast("int"))).alias("_ca"),
                  F.col("_b_lo_c").cast("int").alias("_b0"), F.col("_b_hi_c").cast("int").alias("_b1"))
-    q = q.select("id", "x", "own_cell", "own_sub", "_r", "_ca",
+    q = q.select("id", "x", "own_cell", "own_sub", "_r2", "_ca",
                  F.explode(F.sequence("_b0", "_b1")).alias("_cb"))
-    q = q.select("id", "x", "own_cell", "own_sub", "_r", (F.col("_ca") * g2 + F.col("_cb")).cast("long").alias("cell"))
+    q = q.select("id", "x", "own_cell", "own_sub", "_r2", (F.col("_ca") * g2 + F.col("_cb")).cast("long").alias("cell"))
     reach = q.join(boxes, "cell").filter(~((F.col("cell") == F.col("own_cell")) & (F.col("sub") == F.col("own_sub"))))
     gap2 = F.aggregate(
         F.zip_with(F.col("x"), F.arrays_zip("lo", "hi"),
                    lambda v, b: F.greatest(b["lo"] - v, v - b["hi"], F.lit(0.0))),
         F.lit(0.0), lambda acc, g: acc + g * g)
-    reach = reach.filter(gap2 <= F.col("_r") * F.col("_r")).select("id", "x", "cell", "sub")
+    reach = reach.filter(gap2 <= F.col("_r2")).select("id", "x", "cell", "sub")
 
     # 4. search the reachable blocks
     def other_blocks(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from callwise import schema
 from callwise.sources import lines as raw
-from callwise.session import read_table, run_path, state_path
+from callwise.session import complete_runs, read_table, run_path, state_path
 from callwise.sources.tables import load_contract
 
 TYPED_COLUMNS = ["file_name", "line_no"] + schema.CONTRACT_COLUMNS
@@ -92,6 +92,11 @@ def ingest_contact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def current_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call table of the newest finished ingest, which replaces earlier ones."""
+    return spark.read.parquet(complete_runs(spark, state_path(spark, data_dir, "ingested"), "contacts")[-1])
+
+
 def merge_contact_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upserts every load of contacts into a table keyed by contact_id, keeping
     per id the load with the greatest loaded_ts; returns the stored table."""

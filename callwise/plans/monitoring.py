@@ -309,3 +309,20 @@ def outcome_arrival_lag(spark: SparkSession, data_dir: str, late_days: int = 30)
         F.count(F.lit(1)).alias("calls"), F.count("lag").alias("with_outcome"),
         F.percentile("lag", 0.5).alias("median_lag_days"), F.percentile("lag", 0.9).alias("p90_lag_days"),
         F.try_divide(F.count_if(F.col("lag") > late_days), F.count("lag").cast("double")).alias("late_share"))
+
+
+def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version, the probability cut-off with the best F1 on served
+    calls (the highest one of equals), next to the F1 at 0.5."""
+    return evaluate.best_threshold(_labelled(spark, data_dir, "probability"), [VERSION])
+
+
+UNIDENTIFIED_CLIENT = 1000000000
+
+
+def client_call_frequency(spark: SparkSession, data_dir: str, placeholder: int = UNIDENTIFIED_CLIENT) -> DataFrame:
+    """Calls per client and calendar month.  ``placeholder`` is the client id that
+    stands for callers nobody could identify; its rows are marked."""
+    month = F.trunc(F.col(schema.CONTACT_TS), "month").alias("month")
+    return (current_contacts(spark, data_dir).groupBy("client_id", month).agg(F.count("*").alias("calls"))
+            .withColumn("placeholder", F.col("client_id") == placeholder))

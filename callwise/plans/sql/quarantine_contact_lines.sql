@@ -31,7 +31,7 @@ p AS (
 long AS (SELECT p.file_name, p.line_no, p.value, p.field_count, u.* FROM p, LATERAL (VALUES ('age', "age", CASE WHEN regexp_full_match("age", '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(regexp_extract("age", '^[+-]?', 0) || CASE WHEN regexp_extract("age", '^[+-]?([0-9]*)', 1) = '' THEN '0' ELSE regexp_extract("age", '^[+-]?([0-9]*)', 1) END AS INTEGER) END), ('job', "job", NULL::INTEGER), ('marital', "marital", NULL::INTEGER), ('education', "education", NULL::INTEGER), ('default', "default", NULL::INTEGER), ('balance', "balance", CASE WHEN regexp_full_match("balance", '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(regexp_extract("balance", '^[+-]?', 0) || CASE WHEN regexp_extract("balance", '^[+-]?([0-9]*)', 1) = '' THEN '0' ELSE regexp_extract("balance", '^[+-]?([0-9]*)', 1) END AS INTEGER) END), ('housing', "housing", NULL::INTEGER), ('loan', "loan", NULL::INTEGER), ('contact', "contact", NULL::INTEGER), ('day', "day", CASE WHEN regexp_full_match("day", '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(regexp_extract("day", '^[+-]?', 0) || CASE WHEN regexp_extract("day", '^[+-]?([0-9]*)', 1) = '' THEN '0' ELSE regexp_extract("day", '^[+-]?([0-9]*)', 1) END AS INTEGER) END), ('month', "month", NULL::INTEGER), ('duration', "duration", CASE WHEN regexp_full_match("duration", '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(regexp_extract("duration", '^[+-]?', 0) || CASE WHEN regexp_extract("duration", '^[+-]?([0-9]*)', 1) = '' THEN '0' ELSE regexp_extract("duration", '^[+-]?([0-9]*)', 1) END AS INTEGER) END), ('campaign', "campaign", CASE WHEN regexp_full_match("campaign", '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(regexp_extract("campaign", '^[+-]?', 0) || CASE WHEN regexp_extract("campaign", '^[+-]?([0-9]*)', 1) = '' THEN '0' ELSE regexp_extract("campaign", '^[+-]?([0-9]*)', 1) END AS INTEGER) END), ('pdays', "pdays", CASE WHEN regexp_full_match("pdays", '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(regexp_extract("pdays", '^[+-]?', 0) || CASE WHEN regexp_extract("pdays", '^[+-]?([0-9]*)', 1) = '' THEN '0' ELSE regexp_extract("pdays", '^[+-]?([0-9]*)', 1) END AS INTEGER) END), ('previous', "previous", CASE WHEN regexp_full_match("previous", '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(regexp_extract("previous", '^[+-]?', 0) || CASE WHEN regexp_extract("previous", '^[+-]?([0-9]*)', 1) = '' THEN '0' ELSE regexp_extract("previous", '^[+-]?([0-9]*)', 1) END AS INTEGER) END), ('poutcome', "poutcome", NULL::INTEGER), ('y', "y", NULL::INTEGER)) u(column_name, v, n)),
 r AS (
   SELECT l.file_name, l.line_no, l.value, l.field_count,
-         CASE WHEN l.v IS NULL OR l.v = '' THEN 'null_field' END AS r1,
+         CASE WHEN l.v IS NULL OR l.v = '' OR (cc.dtype = 'integer' AND l.n IS NULL) THEN 'null_field' END AS r1,
          CASE WHEN cc.dtype = 'integer' AND l.v IS NOT NULL AND l.v <> '' AND l.n IS NULL THEN 'bad_number' END AS r2,
          CASE WHEN cc.dtype = 'integer' AND l.n IS NOT NULL
                    AND ((cc.min_value IS NOT NULL AND l.n < cc.min_value) OR (cc.max_value IS NOT NULL AND l.n > cc.max_value))

@@ -65,6 +65,16 @@ def run_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return f"{state_path(spark, data_dir, *parts)}/run={stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def complete_runs(spark: SparkSession, root: str, part: str = "") -> list[str]:
+    """Output folders of finished runs under ``root``, oldest first.  A run that
+    broke off has no success marker and is passed over."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+    outputs = [f"{root}/{n}/{part}".rstrip("/") for n in names if n.startswith("run=")]
+    return [o for o in outputs if path_exists(spark, f"{o}/_SUCCESS")]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the cluster file system."""
     jvm = spark._jvm

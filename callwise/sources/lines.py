@@ -127,7 +127,8 @@ def quarantine_reasons(contract: Contract) -> Column:
     reasons = [F.when(F.col("field_count") != len(FIELDS), F.lit("field_count"))]
     for c in FIELDS:
         v = F.col(f"`{c}`")
-        reasons.append(F.when(v.isNull() | (v == ""), F.lit("null_field")))
+        missing = F.col(f"`{c}__int`").isNull() if c in schema.INTEGER_FEATURES else v.isNull() | (v == "")
+        reasons.append(F.when(missing, F.lit("null_field")))
         rule = contract.rule(c) if c in contract.names else None
         if c in schema.INTEGER_FEATURES:
             n = F.col(f"`{c}__int`")

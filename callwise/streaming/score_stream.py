@@ -1,7 +1,7 @@
 """Continuous scoring of logged scoring requests.
 
-Requests are deduplicated by request_id within an event-time watermark,
-parsed with a declared (VARIANT) representation, validated, and scored with
+Requests are deduplicated by request_id, however late a repeat or a request
+comes, parsed with a declared (VARIANT) representation, validated, and scored with
 the published model in one pass (scores of rejected records are masked).
 Results are appended to a Parquet file sink; a second stream reads the
 committed results and appends the rejected ones to a side table.  Each
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from callwise.sources.requests import parse_and_check
 
 REQUEST_SCHEMA = "request_id long, received_ts timestamp_ntz, endpoint string, body string"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 RESULT_COLUMNS = ["request_id", "record_no", "status", "prediction", "probability", "tier", "reason"]
 RESULT_SCHEMA = ("request_id bigint, record_no int, status string, prediction string, probability double, "
                  "tier string, reason string")
@@ -40,17 +41,15 @@ def score_checked(model: PipelineModel, codes: dict, checked: DataFrame) -> Data
 
 
 def run_score_stream(stream: DataFrame, out: str, checkpoint: str, model: PipelineModel,
-                     codes: dict, watermark: str = "1 day", available_now: bool = True):
+                     codes: dict, available_now: bool = True):
     """Starts the scoring of the streaming requests ``stream``.  Every result
     is appended to the Parquet sink ``<out>/results``; a second stream reads
     the committed results and appends the rejected ones to ``<out>/rejected``.
-    Each sink is exactly-once through its own checkpoint."""
-    # Watermarks need a zoned timestamp; the logged time is zone-free, so an
-    # event-time column is derived for the watermark only.
-    requests = (stream.withColumn("_event_ts", F.col("received_ts").cast("timestamp"))
-                .withWatermark("_event_ts", watermark)
-                .dropDuplicatesWithinWatermark(["request_id"]))
-    results = score_checked(model, codes, parse_and_check(requests))
+    Each sink is exactly-once through its own checkpoint.
+
+    The ids seen are kept for good, in a state store on disk, so no request is
+    ever too late."""
+    results = score_checked(model, codes, parse_and_check(stream.dropDuplicates(["request_id"])))
     spark = stream.sparkSession
 
     def start(frame: DataFrame, name: str):
@@ -59,7 +58,12 @@ def run_score_stream(stream: DataFrame, out: str, checkpoint: str, model: Pipeli
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start(f"{out}/{name}")
 
-    first = start(results, "results")
+    provider = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        first = start(results, "results")
+    finally:
+        spark.conf.set(STATE_STORE, provider)
     if available_now:
         first.awaitTermination()
     committed = spark.readStream.schema(RESULT_SCHEMA).parquet(f"{out}/results")

@@ -30,8 +30,8 @@ from callwise.llm.suffix_arrays import common_prefixes, packed_bytes, sort_suffi
 from callwise.llm.texts import map_texts, stored, utf8
 
 GRAM = 64
-CHUNK = 1 << 20
-SHARD_BYTES = 1 << 20
+CHUNK = 1 << 19
+SHARD_BYTES = 1 << 19
 _PLACE = np.uint64((1 << 21) - 1)
 _BASE = 0x9E3779B97F4A7C15
 _SYMBOLS = np.random.default_rng(7).integers(1, 2 ** 63, 256, dtype=np.uint64)
@@ -218,7 +218,7 @@ def _repeated_in_shards(pieces: DataFrame, length: int) -> DataFrame:
                 if size >= SHARD_BYTES and (anchor, part) != key:
                     yield close()
                     shards, rows, size = [], [], 0
-                elif size >= 4 * SHARD_BYTES:
+                elif size >= 2 * SHARD_BYTES:
                     shards.append(Shard(rows, length))
                     rows, size = [], 0
                 key = (anchor, part)

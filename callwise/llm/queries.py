@@ -9,7 +9,7 @@ from callwise.llm.decontamination import benchmark_matches
 from callwise.llm.line_rules import clean_documents
 from callwise.llm.quality_model import fit_quality_model, score_quality
 from callwise.llm.repeated_passages import remove_repeated_passages
-from callwise.llm.sentencepiece_stream import decode_ids, encode_texts, load_vocabulary
+from callwise.llm.sentencepiece_stream import encode_texts, load_vocabulary
 from callwise.llm.simhash import near_duplicate_groups
 from callwise.llm.toxicity import fit_toxicity_model
 from callwise.llm.warc import read_archives, write_archives
@@ -66,20 +66,10 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("rest", 256).alias("kept_sha256"))
 
 
-def encode_and_verify(docs: DataFrame) -> DataFrame:
-    """SentencePiece ids of each text, and whether decoding them gives back the
-    text exactly."""
-    vocabulary = load_vocabulary()
-    hashed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("before", F.xxhash64("text"))
-    encoded = encode_texts(hashed, ["doc_id", "before"], "text", vocabulary)
-    decoded = decode_ids(encoded, ["doc_id", "before", "ids"], "ids", vocabulary)
-    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_ids"), "ids",
-                          (F.xxhash64("decoded") == F.col("before")).alias("exact"))
-
-
 def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """SentencePiece ids of each document."""
-    return encode_and_verify(read_table(spark, sf_dir, "documents"))
+    """SentencePiece ids of each document, and whether decoding them gives back
+    its text exactly."""
+    return encode_texts(read_table(spark, sf_dir, "documents"), ["doc_id"], "text", load_vocabulary())
 
 
 def web_archive_records(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -47,6 +47,9 @@ class PieceVocabulary:
         self.single = np.array(sorted(ord(p) for p in known if len(p) == 1), np.uint32)
         self.ascii_ids = np.array(self.byte_id[:128], np.int32)
         self.table = PieceTable(self.nodes)
+        self.sizes = np.array([len(b) for b in self.bytes_of])
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.joined = np.frombuffer(b"".join(self.bytes_of), np.uint8)
 
     def stream(self, text: str) -> Iterator[int]:
         """Ids of the best path through a text.
@@ -158,6 +161,18 @@ class PieceVocabulary:
         """The text of an id sequence; control ids are skipped."""
         return b"".join(map(self.bytes_of.__getitem__, ids))[1:].decode("utf-8", "replace")
 
+    def decode_all(self, lists: pa.ListArray) -> pa.StringArray:
+        """Texts of many id lists: the bytes of all ids side by side, without the
+        space before each text.  A null list gives an empty text."""
+        ids = lists.flatten().to_numpy()
+        places, _ = spread(self.first[ids], self.first[ids] + self.sizes[ids])
+        counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+        ends = np.concatenate([[0], np.cumsum(self.sizes[ids])])[np.concatenate([[0], np.cumsum(counts)])]
+        full = np.diff(ends) > 0
+        data = np.delete(self.joined[places], ends[:-1][full])
+        ends = ends - np.concatenate([[0], np.cumsum(full)])
+        return pa.StringArray.from_buffers(len(lists), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data))
+
 
 def load_vocabulary(path: str | None = None) -> PieceVocabulary:
     """Vocabulary of a SentencePiece model file with byte pieces; by default
@@ -174,40 +189,29 @@ def load_vocabulary(path: str | None = None) -> PieceVocabulary:
     return PieceVocabulary([model.id_to_piece(i) for i in ids], [model.get_score(i) for i in ids], kinds)
 
 
-def encode_texts(df: DataFrame, keep: list[str], text_col: str, vocabulary: PieceVocabulary, out_col: str = "ids") -> DataFrame:
-    """``keep`` columns and the ids of every whole text; null and empty texts get none."""
+def encode_texts(df: DataFrame, keep: list[str], text_col: str, vocabulary: PieceVocabulary) -> DataFrame:
+    """``keep`` columns, ``ids`` of every whole text, and ``exact``: whether
+    decoding the ids gave back the text.  Null and empty texts get no ids."""
     def encode(texts: list[bytes]) -> dict:
         parts = vocabulary.encode_all(texts)
         ends = np.cumsum([0, *map(len, parts)])
-        return {out_col: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))}
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
+        decoded = vocabulary.decode_all(ids).cast(pa.binary())
+        return {"ids": ids, "exact": pc.equal(decoded, pa.array(texts, pa.binary()))}
 
-    return map_texts(df, keep, text_col, {out_col: "array<int>"}, encode, rows=3000)
+    return map_texts(df, keep, text_col, {"ids": "array<int>", "exact": "boolean"}, encode, rows=2000)
 
 
 def decode_ids(df: DataFrame, keep: list[str], ids_col: str, vocabulary: PieceVocabulary, out_col: str = "decoded") -> DataFrame:
     """``keep`` columns and the text of every id array; null gives an empty text.
     The ids must come from whole texts, as those of ``encode_texts`` do."""
     names = [*keep, out_col]
-    sizes = np.array([len(b) for b in vocabulary.bytes_of])
-    first, joined = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(vocabulary.bytes_of), np.uint8)
-
-    def decode(lists: pa.ListArray) -> pa.StringArray:
-        """All texts at once: the bytes of every id side by side, without the
-        space before each text."""
-        ids = lists.flatten().to_numpy()
-        places, _ = spread(first[ids], first[ids] + sizes[ids])
-        counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
-        ends = np.concatenate([[0], np.cumsum(sizes[ids])])[np.concatenate([[0], np.cumsum(counts)])]
-        full = np.flatnonzero(np.diff(ends))
-        data = np.delete(joined[places], ends[full])
-        ends = ends - np.concatenate([[0], np.cumsum(np.diff(ends) > 0)])
-        return pa.StringArray.from_buffers(len(lists), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data))
 
     def run(batches):
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], decode(batch.column(len(keep)))], names=names)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], vocabulary.decode_all(batch.column(len(keep)))], names=names)
 
     source = df.select(*keep, ids_col)
     return source.mapInArrow(run, df.select(*keep).schema.add(out_col, "string"))

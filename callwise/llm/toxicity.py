@@ -14,6 +14,7 @@ import zlib
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from callwise.llm.texts import labelled_sample, map_texts
@@ -98,8 +99,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str, text_col
     sample = map_texts(labelled_sample(docs, labels, id_col, text_col, label_col, max_rows),
                        ["label"], "text", {"features": "array<int>", "swapped": "array<int>"}, _pairs)
     table = sample.toArrow()
-    return _fit(table["label"].to_numpy().astype(float), table["features"].to_pylist(),
-                table["swapped"].to_pylist(), max_features, swap_penalty, rounds)
+    return _fit(table["label"].to_numpy().astype(float), table["features"].combine_chunks(),
+                table["swapped"].combine_chunks(), max_features, swap_penalty, rounds)
 
 
 def _pairs(texts: list[bytes]) -> dict:
@@ -112,15 +113,15 @@ def _pairs(texts: list[bytes]) -> dict:
     return {"features": features, "swapped": others}
 
 
-def _fit(y: np.ndarray, features: list[list[int]], others: list[list[int] | None], max_features: int,
+def _fit(y: np.ndarray, features: pa.ListArray, others: pa.ListArray, max_features: int,
          swap_penalty: float, rounds: int) -> ToxicityModel:
     rate = (y.sum() + 0.5) / (len(y) + 1)
     bias = float(np.log(rate / (1 - rate)))
     if len(y) == 0 or y.min() == y.max():
         return ToxicityModel({}, bias)
 
-    rows = np.repeat(np.arange(len(y)), [len(f) for f in features])
-    ids, cols = np.unique(np.fromiter((x for f in features for x in f), np.int64), return_inverse=True)
+    rows = np.repeat(np.arange(len(y), dtype=np.int32), features.value_lengths().to_numpy())
+    ids, cols = np.unique(features.flatten().to_numpy(), return_inverse=True)
     n1, n0 = y.sum(), len(y) - y.sum()
     in1 = np.bincount(cols, weights=y[rows], minlength=len(ids))
     in0 = np.bincount(cols, minlength=len(ids)) - in1
@@ -133,7 +134,7 @@ def _fit(y: np.ndarray, features: list[list[int]], others: list[list[int] | None
     rows, cols = rows[kept], place[cols[kept]]
 
     at = {int(f): i for i, f in enumerate(ids[chosen])}
-    pairs = [(i, [at[f] for f in o if f in at]) for i, o in enumerate(others) if o is not None]
+    pairs = [(i, [at[f] for f in o if f in at]) for i, o in enumerate(others.to_pylist()) if o is not None]
     swap_of = np.array([i for i, _ in pairs], dtype=np.int64)
     swap_rows = np.repeat(np.arange(len(pairs)), [len(o) for _, o in pairs]).astype(np.int64)
     swap_cols = np.fromiter((x for _, o in pairs for x in o), np.int64)

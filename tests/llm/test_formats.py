@@ -52,6 +52,7 @@ def vocabulary():
 def test_decoding_gives_back_every_text(spark, vocabulary):
     df = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id bigint, text string")
     ids = encode_texts(df, ["doc_id", "text"], "text", vocabulary)
+    assert all(r.exact for r in ids.collect())
     got = decode_ids(ids, ["doc_id"], "ids", vocabulary).orderBy("doc_id").collect()
     assert [r.decoded for r in got] == [t or "" for t in TEXTS]
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callwise.llm.decontamination import benchmark_matches
-from callwise.llm.queries import HELD_OUT, encode_and_verify
+from callwise.llm.queries import HELD_OUT
 from callwise.llm.repeated_passages import remove_repeated_passages
+from callwise.llm.sentencepiece_stream import encode_texts, load_vocabulary
 from callwise.llm.simhash import near_duplicate_groups
 from callwise.llm.texts import stored
 from callwise.llm.toxicity import fit_toxicity_model
@@ -57,7 +58,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """SentencePiece ids of every document that is left."""
-    return encode_and_verify(docs)
+    return encode_texts(docs, ["doc_id"], "text", load_vocabulary())
 
 
 STAGES = [

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callwise.llm.suffix_arrays import common_prefixes, packed_bytes, sort_suffixes
-from callwise.llm.texts import map_texts, stored, utf8
+from callwise.llm.texts import map_texts, slices, stored, utf8
 
 GRAM = 64
 CHUNK = 1 << 19
@@ -106,8 +106,7 @@ def _regions(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFr
 
     def run(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for part in slices(batch, 1):
                 for owner, *columns in anchored_regions(part.column(1).to_pylist(), length):
                     yield pa.RecordBatch.from_arrays(
                         [part.column(0).take(pa.array(owner)), *(pa.array(c.astype(np.int64)) for c in columns)],

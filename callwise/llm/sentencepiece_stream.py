@@ -199,7 +199,7 @@ def encode_texts(df: DataFrame, keep: list[str], text_col: str, vocabulary: Piec
         decoded = vocabulary.decode_all(ids).cast(pa.binary())
         return {"ids": ids, "exact": pc.equal(decoded, pa.array(texts, pa.binary()))}
 
-    return map_texts(df, keep, text_col, {"ids": "array<int>", "exact": "boolean"}, encode, rows=2000)
+    return map_texts(df, keep, text_col, {"ids": "array<int>", "exact": "boolean"}, encode)
 
 
 def decode_ids(df: DataFrame, keep: list[str], ids_col: str, vocabulary: PieceVocabulary, out_col: str = "decoded") -> DataFrame:

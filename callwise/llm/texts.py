@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,7 @@ ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
     "array<bigint>": pa.list_(pa.int64()),
 }
-ROWS_AT_ONCE = 1000
+BYTES_AT_ONCE = 2 << 20
 
 
 def utf8(column: str):
@@ -34,14 +36,25 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def slices(batch: pa.RecordBatch, text_at: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of about BYTES_AT_ONCE bytes of text; a text
+    longer than that ends its part."""
+    sizes = pc.binary_length(batch.column(text_at)).to_numpy(zero_copy_only=False).astype(np.int64)
+    before = np.cumsum(sizes) - sizes
+    starts = np.flatnonzero(np.diff(before // BYTES_AT_ONCE, prepend=-1))
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def map_texts(df: DataFrame, keep: list[str], text_col: str, fields: dict[str, str],
-              function: Callable[..., dict], also: tuple[str, ...] = (), rows: int = ROWS_AT_ONCE) -> DataFrame:
+              function: Callable[..., dict], also: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` columns of ``df`` plus the columns ``function`` makes of each text.
 
     ``function`` gets a list of UTF-8 texts, and one list for each column in
     ``also``, and returns one sequence per name in ``fields`` (name to Spark
     type).  Only the columns named are read, in Arrow batches that are worked
-    off in slices of ``rows``.
+    off in parts of a few megabytes, so memory does not grow with the texts'
+    lengths, but for that of a single text.
     """
     schema = T.StructType([df.schema[c] for c in keep])
     for name, kind in fields.items():
@@ -49,8 +62,7 @@ def map_texts(df: DataFrame, keep: list[str], text_col: str, fields: dict[str, s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, rows):
-                batch = whole.slice(start, rows)
+            for batch in slices(whole, len(keep)):
                 made = function(*(c.to_pylist() for c in batch.columns[len(keep):]))
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:len(keep)], *(made[n] if isinstance(made[n], pa.Array) else pa.array(made[n], ARROW_TYPES[k])

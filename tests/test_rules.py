@@ -4,10 +4,12 @@ import json
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from callwise import schema
 from callwise.functions.columns import to_int_truncated
+from callwise.operators import train
 from callwise.operators.drift import distribution_drift
 from callwise.operators.evaluate import best_threshold, roc_auc
 from callwise.operators.merge import upsert_latest
@@ -59,6 +61,17 @@ def test_late_and_repeated_requests_are_scored_once(spark, tmp_path, monkeypatch
     assert sorted(got) == list(range(40))
 
 
+def test_forest_scores_after_observed_metrics(spark):
+    rows = spark.createDataFrame([(i, [i % 7] * 16, i % 7 // 4) for i in range(70)],
+                                 "row_id int, features array<int>, label int")
+    seen = Observation()
+    rows.observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 70
+    vectors = train.vectors_from_arrays(rows)
+    model = train.fit_pipeline(vectors, {}, train.ModelSpec("random_forest", {"n_estimators": 3}), 70)
+    assert train.f1_of(train.score_vectors(model, vectors)) == 1.0
+
+
 def test_logistic_model_scores_after_observed_metrics(spark, data_root):
     folder = f"{data_root}/sf0.001"
     ingest.quarantine_contact_lines(spark, folder).count()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from callwise import schema
 from callwise.sources import lines as raw
+from callwise.sources.files import read_text_lines
 from callwise.session import complete_runs, read_table, run_path, state_path
 from callwise.sources.tables import load_contract
 
@@ -41,12 +42,16 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_contact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that cannot become clean call records, with every reason; they
-    are written to a side table and the written table is returned."""
-    q = raw.quarantine_lines(contact_lines(spark, data_dir), load_contract(spark, data_dir))
+    """Lines that cannot become clean call records, with every reason.  All lines
+    are checked once and stored apart by the outcome; the others are ingested and
+    become the current call table."""
+    checked = raw.quarantine_lines(contact_lines(spark, data_dir), load_contract(spark, data_dir)) \
+        .withColumn("accepted", F.size("reasons") == 0)
     out = run_path(spark, data_dir, "quarantine", "contact_lines")
-    q.filter(F.size("reasons") > 0).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    checked.write.mode("errorifexists").partitionBy("accepted").parquet(out)
+    stored = spark.read.schema(checked.schema).parquet(out)
+    publish_ingest(spark, stored.filter("accepted").select("file_name", "line_no", "value"), data_dir)
+    return stored.filter("NOT accepted").drop("accepted")
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataFrame, dict]:
@@ -77,11 +82,11 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataF
     return written, audit
 
 
-def ingest_contact_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed 17-column call table from the landed export lines, written to
-    Parquet with an audit record; returns the written table."""
+def publish_ingest(spark: SparkSession, lines: DataFrame, data_dir: str) -> DataFrame:
+    """Ingests ``lines`` as the current call table of ``data_dir``, next to an
+    audit record; returns the written table."""
     run = run_path(spark, data_dir, "ingested")
-    written, audit = ingest_lines(spark, contact_lines(spark, data_dir), f"{run}/contacts")
+    written, audit = ingest_lines(spark, lines, f"{run}/contacts")
     shape = written.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     audit["rows_written"] = shape
     audit["rows_dropped"] = audit["parsed_rows"] - shape
@@ -92,6 +97,17 @@ def ingest_contact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def ingest_contact_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed 17-column call table from the landed export lines, written to
+    Parquet with an audit record; returns the written table."""
+    return publish_ingest(spark, contact_lines(spark, data_dir), data_dir)
+
+
+def ingest_text_files(spark: SparkSession, files: str, data_dir: str) -> DataFrame:
+    """The same from export files that landed as text in the folder ``files``."""
+    return publish_ingest(spark, read_text_lines(spark, files), data_dir)
+
+
 def current_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call table of the newest finished ingest, which replaces earlier ones."""
     return spark.read.parquet(complete_runs(spark, state_path(spark, data_dir, "ingested"), "contacts")[-1])

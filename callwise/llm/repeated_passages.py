@@ -10,9 +10,12 @@ place, in any text.  The search has three steps:
    repeated; one of each kind goes on.
 2. The different regions of an anchor meet in one shard.  Its suffix array and
    common prefixes show which passages are repeated.  An anchor with very many
-   regions is divided by the anchor's place in the passage, which equal passages
-   share.  Where one such part still needs several shards, their sorted passages
-   are merged by binary search.
+   regions is divided by the anchor's place in the passage and by the bytes that
+   all passages with such a place have in common, which equal passages share.
+   Pieces that are equal as a whole are repeated; one of each kind goes on.  So
+   a group has a bounded number of pieces, however many texts hold the anchor.
+   Where it still needs several shards, their sorted passages are merged by
+   binary search.
 3. The covered bytes are cut out of the texts.
 """
 
@@ -32,6 +35,7 @@ from callwise.llm.texts import map_texts, slices, stored, utf8
 GRAM = 64
 CHUNK = 1 << 19
 SHARD_BYTES = 1 << 19
+MOST_KINDS = 1 << 15
 _PLACE = np.uint64((1 << 21) - 1)
 _BASE = 0x9E3779B97F4A7C15
 _SYMBOLS = np.random.default_rng(7).integers(1, 2 ** 63, 256, dtype=np.uint64)
@@ -117,23 +121,63 @@ def _regions(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFr
         run, f"id {kind}, " + ", ".join(f"{n} bigint" for n in names))
 
 
+class Kinds:
+    """Pieces met so far, to tell those that are equal as a whole."""
+
+    def __init__(self):
+        self.first: dict[tuple, tuple | None] = {}
+
+    def copies(self, kind: tuple, place: tuple) -> list[tuple]:
+        """The places now known to be repeated: none for a new kind, the first
+        place too when a kind comes for the second time."""
+        if kind not in self.first:
+            self.first[kind] = place
+            return []
+        first, self.first[kind] = self.first[kind], None
+        return [first, place] if first else [place]
+
+    def shrink(self) -> None:
+        """Forget kinds when there are too many, those met once before others."""
+        if len(self.first) > MOST_KINDS:
+            self.first = {k: None for k, place in self.first.items() if place is None}
+            if len(self.first) > MOST_KINDS // 2:
+                self.first = {}
+
+
 def _region_texts(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
-    """The bytes of the wanted regions by anchor, many-sided anchors in parts."""
+    """The bytes of the wanted regions by anchor, many-sided anchors in parts.
+    Pieces without bytes are known to be repeated.
+
+    The texts come sorted by id, so that a task that runs again makes the same rows.
+    """
     places = length - GRAM + 1
 
     def run(batches):
+        kinds, digest = Kinds(), xxhash.xxh3_64_intdigest
+
+        def pieces(key, text, r):
+            parts = min(places, 1 + r["kinds"] * 2 * length // SHARD_BYTES)
+            width = -(-places // parts)
+            at, end, anchor = r["start"], r["start"] + r["starts"], r["start"] + r["to_anchor"]
+            while at < end:
+                part = (anchor - at) // width
+                upto = min(end, at + (anchor - at) % width + 1)
+                piece, copies, shared = text[at:upto + length - 1], [], 0
+                if parts > 1:
+                    shared = digest(text[anchor - part * width:anchor - (part + 1) * width + 1 + length]) >> 1
+                    copies = kinds.copies((r["anchor"], part, piece), (key, at, upto - at))
+                for place in copies:
+                    yield r["anchor"], part, digest(f"{place[:2]}") >> 1, *place, None
+                if not copies:
+                    yield r["anchor"], part, shared, key, at, upto - at, piece
+                at = upto
+
         for batch in batches:
             out = []
             for key, text, regions in zip(*(c.to_pylist() for c in batch.columns)):
                 for r in regions:
-                    parts = min(places, 1 + r["kinds"] * 2 * length // SHARD_BYTES)
-                    width = -(-places // parts)
-                    at, end = r["start"], r["start"] + r["starts"]
-                    while at < end:
-                        to_anchor = r["start"] + r["to_anchor"] - at
-                        upto = min(end, at + to_anchor % width + 1)
-                        out.append((r["anchor"], to_anchor // width, key, at, upto - at, text[at:upto + length - 1]))
-                        at = upto
+                    out += pieces(key, text, r)
+                    kinds.shrink()
                     if len(out) >= 2000:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
                         out = []
@@ -141,12 +185,13 @@ def _region_texts(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    names = ["anchor", "part", "id", "start", "starts", "bytes"]
-    types = [pa.int64(), pa.int64(), None, pa.int64(), pa.int64(), pa.binary()]
+    names = ["anchor", "part", "shared", "id", "start", "starts", "bytes"]
+    types = [pa.int64(), pa.int64(), pa.int64(), None, pa.int64(), pa.int64(), pa.binary()]
     per_text = wanted.groupBy("id").agg(F.collect_list(F.struct("start", "starts", "to_anchor", "anchor", "kinds")).alias("regions"))
+    per_text = per_text.withColumn("regions", F.sort_array("regions")).hint("merge")
     return (docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text")).join(per_text, "id")
             .select("id", "text", "regions")
-            .mapInArrow(run, f"anchor bigint, part bigint, id {kind}, start bigint, starts bigint, bytes binary"))
+            .mapInArrow(run, f"anchor bigint, part bigint, shared bigint, id {kind}, start bigint, starts bigint, bytes binary"))
 
 
 class Shard:
@@ -199,34 +244,48 @@ def _repeated_in_shards(pieces: DataFrame, length: int) -> DataFrame:
     kind = pieces.schema["id"].dataType.simpleString()
 
     def run(batches):
-        shards, rows, size, key = [], [], 0, None
+        shards, rows, size, key, kinds, known = [], [], 0, None, Kinds(), []
 
         def close():
             if rows:
                 shards.append(Shard(rows, length))
             if len(shards) > 1:
                 merge_shards(shards)
-            found = [s for shard in shards for s in shard.spans()]
+            return spans([s for shard in shards for s in shard.spans()])
+
+        def spans(found):
             return pa.RecordBatch.from_arrays(
                 [pa.array([f[0] for f in found], id_type), *(pa.array([f[i] for f in found], pa.int64()) for i in (1, 2))],
                 names=["id", "start", "starts"])
 
         for batch in batches:
-            id_type = batch.schema.field(2).type
-            for anchor, part, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if size >= SHARD_BYTES and (anchor, part) != key:
-                    yield close()
-                    shards, rows, size = [], [], 0
-                elif size >= 2 * SHARD_BYTES:
+            id_type = batch.schema.field(3).type
+            for anchor, part, shared, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if row[-1] is None:
+                    known.append(row[:-1])
+                    continue
+                if (anchor, part, shared) != key:
+                    kinds = Kinds()
+                    if size >= SHARD_BYTES or shards:
+                        yield close()
+                        shards, rows, size = [], [], 0
+                key = (anchor, part, shared)
+                copies = kinds.copies((row[-1],), tuple(row[:-1]))
+                if copies:
+                    known += copies
+                    continue
+                if size >= 2 * SHARD_BYTES:
                     shards.append(Shard(rows, length))
                     rows, size = [], 0
-                key = (anchor, part)
                 rows.append((key, *row))
                 size += len(row[-1])
+            yield spans(known)
+            known = []
         if rows or shards:
             yield close()
 
-    return (pieces.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+    keys = ["anchor", "part", "shared"]
+    return (pieces.repartition(*keys).sortWithinPartitions(*keys)
             .mapInArrow(run, f"id {kind}, start bigint, starts bigint"))
 
 

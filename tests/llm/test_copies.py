@@ -88,7 +88,7 @@ def covered(texts, length):
     return out
 
 
-@pytest.mark.parametrize("shard", [1 << 20, 900])
+@pytest.mark.parametrize("shard", [1 << 20, 900, 1])
 def test_passages_are_cut_wherever_they_repeat(spark, monkeypatch, shard):
     """Small shards make anchors and keys span several of them."""
     monkeypatch.setattr(repeated_passages, "SHARD_BYTES", shard)
@@ -101,6 +101,23 @@ def test_passages_are_cut_wherever_they_repeat(spark, monkeypatch, shard):
     assert [bytes(r.rest) for r in got] == covered([(t or "").encode() for t in texts], 160)
 
 
+@pytest.mark.parametrize("common", [130, 200])
+def test_no_group_grows_with_the_texts_around_a_common_block(spark, monkeypatch, common):
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 1)
+    rng = random.Random(5)
+    block = words(rng, 60)[:common]
+    texts = [words(rng, 40)[:150] + block + words(rng, 40)[:150] for _ in range(80)]
+    df = spark.createDataFrame(list(enumerate(texts)), ROWS).repartition(2)
+    at = repeated_passages._regions(df, "doc_id", "text", 160)
+    wanted = at.join(at.groupBy("anchor").count().where("count > 40").withColumnRenamed("count", "kinds"), "anchor").drop("content")
+    pieces = repeated_passages._region_texts(df, wanted, "doc_id", "text", 160)
+    keys = pieces.columns[:pieces.columns.index("id")]
+    assert wanted.count() > 40
+    assert pieces.where("bytes IS NOT NULL").groupBy(*keys).count().agg({"count": "max"}).first()[0] <= 8
+    got = repeated_passages.remove_repeated_passages(df, ["doc_id"], "doc_id", "text", length=160).orderBy("doc_id").collect()
+    assert [bytes(r.rest) for r in got] == covered([t.encode() for t in texts], 160)
+
+
 def test_benchmark_matches_against_brute_force(spark):
     rng = random.Random(4)
     items = [words(rng, n, "abc") for n in (30, 25, 6, 12)] + [None, "...", "Aa Bb"]

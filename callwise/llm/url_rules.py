@@ -57,8 +57,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, keep: list[str], url_col: str
 
     ``rules`` has (rule, verdict), a rule being a host followed by a path that
     starts with ``/``.  URLs that no rule fits have a null rule and the default
-    verdict.  Rows equal in all these columns are returned once; of rules listed
-    twice the smallest verdict counts.
+    verdict.  Every row is returned, repeated ones as often as they come; of rules
+    listed twice the smallest verdict counts.
     """
     rules = (rules.where("rule IS NOT NULL").groupBy("rule").agg(F.min("verdict").alias("rule_verdict")))
     lengths = rules.selectExpr("length(regexp_extract(rule, '^[^/]*(.*)', 1)) AS n").agg(F.collect_set("n"), F.count("*")).first()
@@ -81,9 +81,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, keep: list[str], url_col: str
             possible = pa.ListArray.from_arrays(pa.array(before[offsets], pa.int32()), keys.flatten().filter(pa.array(passed)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], possible], names=batch.schema.names[:-1])
 
-    possible = urls.mapInArrow(run, urls.drop("hashes").schema).withColumn("rule", F.explode_outer("keys")).drop("keys")
+    possible = (urls.mapInArrow(run, urls.drop("hashes").schema).withColumn("n_keys", F.greatest(F.size("keys"), F.lit(1)))
+                .withColumn("rule", F.explode_outer("keys")).drop("keys"))
     listed = F.broadcast(rules) if count <= BROADCAST_RULES else rules.hint("shuffle_hash")
+    # Equal rows have equally many keys, so the rows of a group tell how often its row came.
     best = (possible.join(listed, "rule", "left")
             .groupBy(*keep, "host", "path")
-            .agg(F.max(F.when(F.col("rule_verdict").isNotNull(), F.struct(F.length("rule"), "rule", "rule_verdict"))).alias("best")))
+            .agg(F.max(F.when(F.col("rule_verdict").isNotNull(), F.struct(F.length("rule"), "rule", "rule_verdict"))).alias("best"),
+                 F.expr("count(*) div max(n_keys)").alias("times"))
+            .withColumn("time", F.explode(F.expr("sequence(1L, times)"))))
     return best.select(*keep, "host", "path", "best.rule", F.coalesce("best.rule_verdict", F.lit(default)).alias("verdict"))

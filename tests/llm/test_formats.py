@@ -114,6 +114,15 @@ def test_longest_rule_decides_and_subdomains_count(spark):
     assert {r.verdict for r in none} == {"block"} and len(none) == len(urls)
 
 
+def test_repeated_pages_are_all_judged(spark):
+    rules = spark.createDataFrame([("x.com/", "block"), ("x.com/a", "allow"), ("com/", "block")], "rule string, verdict string")
+    urls = ["http://x.com/a?1", "http://x.com/a?2", "http://x.com/a?2", "http://y.org/", "http://y.org/", None, None]
+    pages = spark.createDataFrame([(1, u) for u in urls], "site int, url string")
+    got = judge_urls(pages, rules, ["site"], "url").collect()
+    assert sorted((r.host, r.rule or "", r.verdict) for r in got) == (
+        [("", "", "allow")] * 2 + [("x.com", "x.com/a", "allow")] * 3 + [("y.org", "", "allow")] * 2)
+
+
 # The chat turns below are made up for these tests.
 @pytest.mark.parametrize("text", ["</s>[INST] ok [/INST]", "<\\/s>", "<|user|>\n</s>\n", "[\\\\INST]", "<<SYS>> <</SYS>>", ""])
 def test_control_strings_survive(text):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callwise.llm.suffix_arrays import find, sort_suffixes, spread
-from callwise.llm.texts import map_texts, utf8
+from callwise.llm.texts import map_texts, stored, utf8
 
 #: Upper case to lower case; every other byte that is no digit, letter or part
 #: of a character beyond ASCII becomes a space.
@@ -112,21 +112,25 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, keep: list[str], text_c
     in the text, words, first word in the item); ``n_hit`` counts the text's
     words inside any of them.  Null texts have no words and null items match
     nothing.  The items are searched in blocks whose size is bounded, one block
-    being the usual case; with several, the rows of ``docs`` must differ in
-    ``keep``, as the blocks' matches are put together by those columns.
+    being the usual case; with several, the rows of ``docs`` are numbered and
+    stored, and the blocks' matches are put together by that number.
     """
     items = items.select(F.col(item_id_col).cast("string").alias("item"), utf8(item_text_col).alias("words"))
     size = items.agg(F.coalesce(F.sum(F.length("words") + 100), F.lit(0))).first()[0]
     blocks = 1 + size // BLOCK_BYTES
-    found = None
+    found, columns = None, keep
+    if blocks > 1:
+        docs = stored(docs.select(*dict.fromkeys([*keep, text_col]), F.monotonically_increasing_id().alias("row_number")))
+        columns = [*keep, "row_number"]
     for block in range(blocks):
         table = items.where(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == block).toArrow()
         suffixes, names = item_suffixes(table["words"].to_pylist(), window), table["item"].to_pylist()
-        part = map_texts(docs, keep, text_col, {**FIELDS, "match_items": "array<string>"},
+        part = map_texts(docs, columns, text_col, {**FIELDS, "match_items": "array<string>"},
                          lambda texts, s=suffixes, n=names: _named(shard_matches(texts, s), n))
         found = part if found is None else found.union(part)
     if blocks > 1:
-        found = found.groupBy(*keep, "n_words").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in list(FIELDS)[1:]))
+        found = found.groupBy("row_number").agg(*(F.first(c).alias(c) for c in [*keep, "n_words"]),
+                                                *(F.flatten(F.collect_list(c)).alias(c) for c in list(FIELDS)[1:]))
     covered = """aggregate(array_sort(arrays_zip(match_starts, match_words)), struct(0L AS upto, 0L AS n),
         (a, m) -> struct(greatest(a.upto, bigint(m.match_starts + m.match_words)) AS upto,
                          a.n + greatest(0L, m.match_starts + m.match_words - greatest(a.upto, bigint(m.match_starts))) AS n),

@@ -139,3 +139,13 @@ def test_benchmark_matches_against_brute_force(spark):
                         names.add(str(name))
         assert (row.n_words, row.n_hit, {m.match_items for m in row.matches}) == (len(tokens), len(hit), names)
     assert found[1].matches[0].match_words == len(norm(items[1].encode()))
+
+
+@pytest.mark.parametrize("block", [32_000_000, 150])
+def test_rows_with_one_id_keep_their_own_matches(spark, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
+    items = spark.createDataFrame([(1, "one two three"), (2, "four five six"), (3, "seven eight")], "item_id int, text string")
+    docs = spark.createDataFrame([(1, "one two three"), (1, "four five six"), (None, "a b c"), (None, "a b c")], ROWS)
+    found = decontamination.benchmark_matches(docs, items, ["doc_id"], "text", "item_id", "text").collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit, [m.match_items for m in r.matches]) for r in found) == [
+        (0, 3, 0, []), (0, 3, 0, []), (1, 3, 3, ["1"]), (1, 3, 3, ["2"])]

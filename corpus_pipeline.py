@@ -35,9 +35,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group.
-    Documents without an id stay; rows with one id are kept or dropped together."""
+    Documents without an id stay.  An id names one document, so of the rows that
+    repeat it one stays, the one whose text sorts last; the next stage would find
+    each passage of a repeated row twice and cut it from both."""
     copies = near_duplicate_groups(docs, "doc_id", "text").where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
+    single = kept.groupBy("doc_id").agg(F.max_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("document"))
+    return single.select("document.*").union(docs.where("doc_id IS NULL"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

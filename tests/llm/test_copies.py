@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from callwise.llm import decontamination, repeated_passages, simhash
 from callwise.llm.components import connected_components
 from callwise.llm.suffix_arrays import common_prefixes, packed_bytes, sort_suffixes
@@ -118,6 +119,15 @@ def test_no_group_grows_with_the_texts_around_a_common_block(spark, monkeypatch,
     assert [bytes(r.rest) for r in got] == covered([t.encode() for t in texts], 160)
 
 
+def test_a_repeated_row_keeps_its_text_once(spark):
+    rng = random.Random(6)
+    text, other = words(rng, 300), words(rng, 300)
+    docs = spark.createDataFrame([(1, text), (1, text), (2, other), (3, None), (3, None), (None, "short"), (None, "short")], ROWS)
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages):
+        docs = stage(spark, docs, "")
+    assert sorted(map(tuple, docs.collect()), key=str) == sorted([(1, text), (2, other), (3, None)] + [(None, "short")] * 2, key=str)
+
+
 def test_benchmark_matches_against_brute_force(spark):
     rng = random.Random(4)
     items = [words(rng, n, "abc") for n in (30, 25, 6, 12)] + [None, "...", "Aa Bb"]

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callwise.llm.decontamination import benchmark_matches
+from callwise.llm.lexical_search import ranked_search
+from callwise.llm.license_rules import KINDS, scan_licenses
 from callwise.llm.line_rules import clean_documents
 from callwise.llm.quality_model import fit_quality_model, score_quality
 from callwise.llm.repeated_passages import remove_repeated_passages
 from callwise.llm.sentencepiece_stream import encode_texts, load_vocabulary
 from callwise.llm.simhash import near_duplicate_groups
+from callwise.llm.spectral_whitening import fit_whitening, identity_error
 from callwise.llm.toxicity import fit_toxicity_model
 from callwise.llm.warc import read_archives, write_archives
 from callwise.session import read_table
@@ -81,3 +84,42 @@ def web_archive_records(spark: SparkSession, sf_dir: str) -> DataFrame:
         f"{page.format('record_id')} AS page_id", "payload_bytes", "substring_index(payload_digest, ':', -1) AS payload_digest",
         "record_type", f"{page.format('refers_to')} AS refers_to",
         "record_type = 'revisit' OR concat('sha256:', sha2(payload, 256)) = payload_digest AS intact")
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best by its words."""
+    return ranked_search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"),
+                         "doc_id", "text", "item_id", "text")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Embeddings along their 32 widest components, each scaled to variance one.
+
+    Entries are counted in steps of 1/64, so that sums are exact.  Vectors with
+    null or non-finite entries are left out.
+    """
+    steps = "transform(embedding, c -> bigint(floor(64 * double(c))) + 1000000)"
+    usable = "embedding IS NOT NULL AND forall(embedding, c -> c IS NOT NULL AND NOT isnan(c) AND abs(c) < double('Infinity'))"
+    vectors = read_table(spark, sf_dir, "embeddings").where(usable).selectExpr("vec_id", f"{steps} AS steps")
+    model = fit_whitening(vectors, "steps", 32)
+    error = identity_error(model, vectors, "steps")
+    sums = F.array(*map(F.lit, model.sums)).cast("array<bigint>")
+    apart = F.aggregate(F.zip_with("steps", sums, lambda x, s: model.n * x - s), F.lit(0).cast("bigint"), lambda a, d: a + d * d)
+    white = model.apply(vectors.select("vec_id", apart.alias("deviation"), "steps"), ["vec_id", "deviation"], "steps")
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return (white.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation",
+                    "whitened", F.get(explained, "place").alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def license_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document names a license, and which ones its notices point to."""
+    found = scan_licenses(read_table(spark, sf_dir, "documents"), ["doc_id"], "text")
+    phrases = "filter(arrays_zip(places, labels, kinds), f -> f.kinds = 'phrase')"
+    sure = F.create_map(*(F.lit(x) for kind in {**KINDS, "phrase": 0.5}.items() for x in kind))
+    names = "array_join(array_sort(array_distinct({})), ',')"
+    return found.withColumn("phrases", F.expr(phrases)).select(
+        "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.places").alias("first_word"), F.array_max("phrases.places").alias("last_word"),
+        F.expr(names.format("phrases.labels")).alias("base_labels"), F.expr(names.format("labels")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("kinds", lambda k: sure[k])), F.lit(0.0)).alias("score"))

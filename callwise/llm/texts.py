@@ -21,6 +21,13 @@ ARROW_TYPES = {
     "array<bigint>": pa.list_(pa.int64()),
 }
 BYTES_AT_ONCE = 2 << 20
+_WORD_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
+
+
+def words_of(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text: runs of letters and digits, only A-Z in lower
+    case; every character beyond ASCII counts as a letter."""
+    return text.translate(_WORD_BYTES).split()
 
 
 def utf8(column: str):

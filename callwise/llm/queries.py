@@ -79,7 +79,7 @@ def web_archive_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all pages to web archives, read these back and list their records."""
     pages = read_table(spark, sf_dir, "pages")
     records = read_archives(spark, write_archives(pages, "page_id", "url", "html"))
-    page = "bigint(regexp_extract({}, '^<urn:page:(.*)>$', 1))"
+    page = "bigint(nullif(regexp_extract({}, '^<urn:page:(.*)>$', 1), ''))"
     return records.selectExpr(
         f"{page.format('record_id')} AS page_id", "payload_bytes", "substring_index(payload_digest, ':', -1) AS payload_digest",
         "record_type", f"{page.format('refers_to')} AS refers_to",

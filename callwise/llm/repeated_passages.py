@@ -28,6 +28,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from callwise.llm.suffix_arrays import common_prefixes, packed_bytes, sort_suffixes
 from callwise.llm.texts import map_texts, slices, stored, utf8
@@ -173,7 +174,7 @@ def _region_texts(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str
                 at = upto
 
         for batch in batches:
-            out = []
+            out, types = [], [*[pa.int64()] * 3, batch.schema.field(0).type, *[pa.int64()] * 2, pa.binary()]
             for key, text, regions in zip(*(c.to_pylist() for c in batch.columns)):
                 for r in regions:
                     out += pieces(key, text, r)
@@ -186,7 +187,6 @@ def _region_texts(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str
 
     kind = docs.schema[id_col].dataType.simpleString()
     names = ["anchor", "part", "shared", "id", "start", "starts", "bytes"]
-    types = [pa.int64(), pa.int64(), pa.int64(), None, pa.int64(), pa.int64(), pa.binary()]
     per_text = wanted.groupBy("id").agg(F.collect_list(F.struct("start", "starts", "to_anchor", "anchor", "kinds")).alias("regions"))
     per_text = per_text.withColumn("regions", F.sort_array("regions")).hint("merge")
     return (docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text")).join(per_text, "id")
@@ -328,16 +328,19 @@ def remove_repeated_passages(docs: DataFrame, keep: list[str], id_col: str, text
     bytes left of every text, or with ``as_text`` its whole characters.
 
     Every place of a repeated passage is removed, the first included.  Null
-    counts as an empty text.  Ids are taken as unique; a text without an id
-    loses nothing, but others that repeat it do.
+    counts as an empty text.  Ids are taken as unique; texts without an id are
+    told apart by what they say.
     """
-    spans = (repeated_spans(docs, id_col, text_col, length).groupBy(F.col("id").alias("span_id"))
+    kind = docs.schema[id_col].dataType
+    key = F.col(id_col) if isinstance(kind, T.StructType) else F.coalesce(id_col, F.xxhash64(text_col).cast(kind))
+    packed = docs.select(F.struct(*keep).alias("kept"), key.alias("id"), F.col(text_col).alias("text"))
+    spans = (repeated_spans(packed, "id", "text", length).groupBy(F.col("id").alias("span_id"))
              .agg(F.collect_list(F.struct("start", "starts")).alias("repeated_spans")))
-    joined = docs.join(spans, docs[id_col] == spans.span_id, "left")
+    joined = packed.join(spans, packed.id == spans.span_id, "left")
 
     def cut(texts: list[bytes], found: list) -> dict:
         out = _cut(texts, found, length)
         return {**out, "rest": [r.decode("utf-8", "ignore") for r in out["rest"]]} if as_text else out
 
-    return map_texts(joined, keep, text_col, {"n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint",
-                                              "rest": "string" if as_text else "binary"}, cut, also=("repeated_spans",))
+    made = {"n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint", "rest": "string" if as_text else "binary"}
+    return map_texts(joined, ["kept"], "text", made, cut, also=("repeated_spans",)).select("kept.*", *made)

@@ -145,7 +145,9 @@ def read_archives(spark: SparkSession, archives: DataFrame, split_bytes: int = S
     """All records of the archives (file, bytes), one row each with the columns
     of RECORD.  Every file is read by as many tasks as it has splits."""
     splits = archives.where("bytes > 0").selectExpr(
-        "file", "bytes", f"explode(sequence(0L, bytes - 1, {split_bytes}L)) AS start").repartition("file", "start")
+        "file", "bytes", f"explode(sequence(0L, bytes - 1, {split_bytes}L)) AS start")
+    # The list is short, so without a number all of it would go to one task.
+    splits = splits.repartition(max(1, splits.count()))
     names = [f.split()[0] for f in RECORD.split(", ")]
     types = [*[pa.string()] * 5, pa.int64(), pa.binary()]
 

@@ -119,13 +119,37 @@ def test_no_group_grows_with_the_texts_around_a_common_block(spark, monkeypatch,
     assert [bytes(r.rest) for r in got] == covered([t.encode() for t in texts], 160)
 
 
-def test_a_repeated_row_keeps_its_text_once(spark):
+def test_rows_that_repeat_an_id(spark):
     rng = random.Random(6)
-    text, other = words(rng, 300), words(rng, 300)
-    docs = spark.createDataFrame([(1, text), (1, text), (2, other), (3, None), (3, None), (None, "short"), (None, "short")], ROWS)
+    text, other, third = words(rng, 300), words(rng, 300), words(rng, 300)
+    rows = [(1, text), (1, text), (1, third), (2, other), (3, None), (3, None), (None, "short"), (None, "short")]
+    docs = spark.createDataFrame(rows, ROWS)
     for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages):
         docs = stage(spark, docs, "")
-    assert sorted(map(tuple, docs.collect()), key=str) == sorted([(1, text), (2, other), (3, None)] + [(None, "short")] * 2, key=str)
+    assert sorted(map(tuple, docs.collect()), key=str) == sorted(
+        [(1, text), (1, third), (2, other), (3, None)] + [(None, "short")] * 2, key=str)
+
+
+@pytest.mark.parametrize("n", [51, 70, 100])
+def test_repeated_passages_of_over_fifty_words_go(spark, n):
+    rng = random.Random(n)
+    own = [words(rng, 80, "abcdefghijklmnop") for _ in range(8)]
+    passage = " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(n))
+    texts = [f"{a} {passage} {b}" for a, b in zip(own[::2], own[1::2])]
+    cut = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(list(enumerate(texts)), ROWS), "").orderBy("doc_id").collect()
+    for r, a, b in zip(cut, own[::2], own[1::2]):
+        # Letters next to the passage may be alike by chance and go with it.
+        assert passage[:20] not in r.text and r.text.startswith(a[:-4]) and r.text.endswith(b[4:])
+        assert len(r.text) <= len(a + b)
+
+
+def test_texts_without_an_id_are_compared(spark):
+    rng = random.Random(8)
+    passage, own = words(rng, 90)[:250], [words(rng, 60) for _ in range(3)]
+    rows = [(None, own[0] + passage + own[1], 5), (None, own[0] + passage + own[1], 6), (4, own[2] + passage[20:220], 7)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, span_id int")
+    got = repeated_passages.remove_repeated_passages(df, ["span_id"], "doc_id", "text", length=160).orderBy("span_id").collect()
+    assert [bytes(r.rest) for r in got] == covered([t.encode() for _, t, _ in rows], 160)
 
 
 def test_benchmark_matches_against_brute_force(spark):

@@ -1,5 +1,6 @@
 """Tokens, web archives, URL rules and chats: round trips and brute force."""
 
+import hashlib
 import io
 import json
 import os
@@ -7,8 +8,9 @@ import random
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
-from callwise.llm import warc
+from callwise.llm import queries, warc
 from callwise.llm.chat_format import canonical_turns, escape, format_chats, format_turns, read_chats, read_turns, unescape
 from callwise.llm.sentencepiece_stream import decode_ids, encode_texts, load_vocabulary
 from callwise.llm.url_rules import judge_urls
@@ -99,6 +101,17 @@ def test_archives_hold_every_page_and_revisits(spark):
     assert warc.read_archives(spark, empty).count() == 0
 
 
+def test_archives_are_read_by_many_tasks(spark, tmp_path):
+    pages = [(i if i else None, f"http://a/{i}", f"{i} " * 40) for i in range(40)]
+    records = warc.read_archives(spark, warc.write_archives(
+        spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(1), "page_id", "url", "html"), 500)
+    assert records.select(F.spark_partition_id()).distinct().count() >= 8
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = queries.web_archive_records(spark, str(tmp_path)).collect()
+    assert {r.page_id for r in got} == {p for p, *_ in pages} and all(r.intact for r in got)
+    assert {r.page_id: r.payload_digest for r in got} == {p: hashlib.sha256(h.encode()).hexdigest() for p, _, h in pages}
+
+
 def test_longest_rule_decides_and_subdomains_count(spark):
     rules = spark.createDataFrame([("com/", "allow"), ("x.com/en/", "block"), ("www.x.com/en/", "allow"), ("net/es/", "block")],
                                   "rule string, verdict string")

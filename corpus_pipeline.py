@@ -18,6 +18,9 @@ from callwise.llm.texts import stored
 from callwise.llm.toxicity import fit_toxicity_model
 from callwise.session import read_table
 
+#: Fifty-one words in a row take more bytes than this in 99 of 100 places of a text.
+PASSAGE_BYTES = 224
+
 
 def _packed(docs: DataFrame) -> DataFrame:
     """Each document as one struct next to its id and text, so that no column
@@ -35,20 +38,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group.
-    Documents without an id stay.  An id names one document, so of the rows that
-    repeat it one stays, the one whose text sorts last; the next stage would find
-    each passage of a repeated row twice and cut it from both."""
+    Documents without an id stay.  Rows equal in id and text are one document."""
     copies = near_duplicate_groups(docs, "doc_id", "text").where("component_id <> doc_id").select("doc_id")
     kept = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
-    single = kept.groupBy("doc_id").agg(F.max_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("document"))
-    return single.select("document.*").union(docs.where("doc_id IS NULL"))
+    repeated = kept.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return once.union(again).union(docs.where("doc_id IS NULL"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes that also stand elsewhere.  A character that a
-    cut divides goes as a whole.  Every document stays, even when nothing is left
-    of its text; null texts stay null."""
-    cut = remove_repeated_passages(_packed(docs), ["document"], "doc_id", "text", as_text=True)
+    """Cut passages of about fifty words or more that also stand elsewhere.  A
+    character that a cut divides goes as a whole.  Every document stays, even when
+    nothing is left of its text; null texts stay null."""
+    places = docs.select(F.struct("*").alias("document"), F.struct("doc_id", F.xxhash64("text").alias("version")).alias("key"), "text")
+    cut = remove_repeated_passages(places, ["document"], "key", "text", PASSAGE_BYTES, as_text=True)
     text = F.when(F.col("document.text").isNotNull(), F.col("rest"))
     return cut.select(*(text.alias(c) if c == "text" else F.length(text).cast("bigint").alias(c) if c == "n_chars"
                         else F.col(f"document.`{c}`") for c in docs.columns))

@@ -18,8 +18,8 @@ from callwise.llm.texts import stored
 from callwise.llm.toxicity import fit_toxicity_model
 from callwise.session import read_table
 
-#: Fifty-one words in a row take more bytes than this in 99 of 100 places of a text.
-PASSAGE_BYTES = 224
+#: Fifty-one words in a row take more bytes than this in 98 of 100 places of a text.
+PASSAGE_BYTES = 240
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -50,8 +50,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of about fifty words or more that also stand elsewhere.  A
     character that a cut divides goes as a whole.  Every document stays, even when
-    nothing is left of its text; null texts stay null."""
-    places = docs.select(F.struct("*").alias("document"), F.struct("doc_id", F.xxhash64("text").alias("version")).alias("key"), "text")
+    nothing is left of its text; null texts stay null.  Where texts share an id, a
+    hash of the text tells them apart."""
+    unique = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty()
+    key = F.col("doc_id") if unique else F.struct("doc_id", F.xxhash64("text").alias("version"))
+    places = docs.select(F.struct("*").alias("document"), key.alias("key"), "text")
     cut = remove_repeated_passages(places, ["document"], "key", "text", PASSAGE_BYTES, as_text=True)
     text = F.when(F.col("document.text").isNotNull(), F.col("rest"))
     return cut.select(*(text.alias(c) if c == "text" else F.length(text).cast("bigint").alias(c) if c == "n_chars"

@@ -107,8 +107,8 @@ def approx_roc_auc(df: DataFrame, keys: list[str], score: str = "score", label:
     """ROC-AUC from scores binned to ``bins`` equal cells of [0, 1]; pairs in
     one cell count one half.  State is bounded by the grid, whatever the data."""
     cell = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
-    binned = df.withColumn("_cell", cell)
-    res = roc_auc_from_counts(score_counts(binned, keys, "_cell", label), keys, "_cell")
+    binned = df.withColumn("_bin", cell)
+    res = roc_auc_from_counts(score_counts(binned, keys, "_bin", label), keys, "_bin")
     return res.filter((F.col("positives") > 0) & (F.col("negatives") > 0))
 
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -23,12 +24,14 @@ from pyspark.sql import functions as F
 from callwise import schema
 from callwise.functions.columns import tier
 from callwise.operators import features as feat
-from callwise.operators import ranking, resample, train
+from callwise.operators import evaluate, ranking, resample, train
+from callwise.operators.joint_fits import Fit, JointFits
+from callwise.operators.joint_logistic import logistic_scores
 from callwise.operators.neighbours import knn
 from callwise.operators.contract import clean_row
 from callwise.operators.train import ModelSpec
 from callwise.plans.validation import overall_status, validation_report
-from callwise.session import path_exists, run_path, state_path
+from callwise.session import path_exists, run_path, state_path, work_dir
 from callwise.sources.files import write_csv, write_json_report
 from callwise.sources.tables import clean_contacts, current_contacts, load_contract, split_baseline
 
@@ -205,33 +208,77 @@ COMPARE_SCHEMA = ("sampler string, model string, accuracy double, precision doub
                   "f1 double, roc_auc double, cv_f1_mean double")
 
 
+def _training_sets(p: Prepared, samplers, folds: int) -> DataFrame:
+    """One training set for each sampler and fold, numbered sampler by sampler: the
+    rows outside the fold, resampled, with the fold held out.  The last set of a
+    sampler is the whole training split with the test split held out."""
+    train_rows = _split(p, "train")
+    folded = ranking.stratified_folds(train_rows, "row_id", "label", folds).select(F.col("fold").alias("part"), *train_rows.columns)
+    parts = folded.union(_split(p, "test").select(F.lit(folds).alias("part"), *train_rows.columns)).persist(StorageLevel.MEMORY_AND_DISK)
+    columns = ["row_id", "features", "label"]
+
+    def one(number: int, sampler: str, fold: int):
+        def run():
+            inside = parts.where((F.col("part") != fold) & (F.col("part") != folds)).select(*columns)
+            rows = resample.resample(inside, sampler).select(F.lit(number).alias("fit"), *columns, F.lit(False).alias("held"))
+            held = parts.where(F.col("part") == fold).select(F.lit(number).alias("fit"), *columns, F.lit(True).alias("held"))
+            return stored_rows(rows.union(held))
+        return run
+
+    try:
+        sets = train.run_parallel([one(i * (folds + 1) + fold, sampler, fold)
+                                   for i, sampler in enumerate(samplers) for fold in range(folds + 1)])
+    finally:
+        parts.unpersist()
+    return reduce(DataFrame.union, sets)
+
+
+def stored_rows(df: DataFrame) -> DataFrame:
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def joint_scores(sets: DataFrame, wanted: dict[int, tuple[int, Fit | None]]) -> DataFrame:
+    """(fit, variant, label, score, pred) of held-out rows.  ``wanted`` maps each fit
+    to the number of its training set and its rules; without rules the model is a
+    logistic regression."""
+    def rows(numbers):
+        chosen = F.array(*(F.struct(F.lit(f).alias("fit"), F.lit(wanted[f][0]).alias("of")) for f in numbers))
+        return (sets.withColumnRenamed("fit", "number").select("*", F.inline(chosen)).where("of = number")
+                .select("fit", "row_id", "features", "label", "held"))
+
+    scored = []
+    logistic, trees = ([f for f, (_, fit) in wanted.items() if (fit is None) == kind] for kind in (True, False))
+    if logistic:
+        scored.append(logistic_scores(rows(logistic), "fit"))
+    voting = {f: wanted[f][1] for f in trees if not wanted[f][1].rate}
+    if voting:
+        scored.append(JointFits(rows(voting), voting).votes())
+    boosting = {f: wanted[f][1] for f in trees if wanted[f][1].rate}
+    if boosting:
+        scored.append(JointFits(rows(boosting), boosting).boosted()[0])
+    columns = ["fit", "variant", "label", "score"]
+    return stored_rows(reduce(DataFrame.union, (s.select(*columns) for s in scored))
+                       .withColumn("pred", (F.col("score") > 0.5).cast("int")))
+
+
 def _compare(spark, p: Prepared, models, samplers=None, folds: int = 5) -> list[tuple]:
-    """Test metrics and k-fold F1 of every (sampler, model).  Each sampler's
-    training sets are resampled once and shared by all models; the fits of
-    one sampler run as concurrent Spark jobs."""
+    """Test metrics and k-fold F1 of every (sampler, model).  All folds of all models
+    are fitted together."""
     samplers = SAMPLERS if samplers is None else samplers
-    train_rows, test_vectors = _split(p, "train"), train.vectors_from_arrays(_split(p, "test"))
+    sets = _training_sets(p, samplers, folds)
+    n_sets = len(samplers) * (folds + 1)
+    fits = {m * n_sets + number: (number, train.tree_fit(ModelSpec(model))) for m, model in enumerate(models) for number in range(n_sets)}
+    scored = joint_scores(sets, fits)
+    metrics = {r["fit"]: r for r in evaluate.binary_metrics(scored, ["fit"]).collect()}
+    areas = {r["fit"]: r["roc_auc"] for r in
+             evaluate.roc_auc(scored.where(F.col("fit") % (folds + 1) == folds), ["fit"]).collect()}
     results = []
-    for sampler in samplers:
-        sets = FoldSets(train_rows, sampler, folds)
-        try:
-            tasks = []
-            for name in models:
-                spec = ModelSpec(name, sampler=sampler)
-
-                def test_task(spec=spec):
-                    model = train.fit_pipeline(sets.full, p.codes, spec, sets.sizes["full"])
-                    return train.quality(train.score_vectors(model, test_vectors)).first().asDict()
-
-                tasks.append(test_task)
-                tasks.extend(_fold_f1_task(sets, p.codes, spec, f) for f in range(folds))
-            out = train.run_parallel(tasks)
-        finally:
-            sets.release()
-        for i, name in enumerate(models):
-            q, cv = out[i * (folds + 1)], out[i * (folds + 1) + 1:(i + 1) * (folds + 1)]
-            results.append((sampler, name, q["accuracy"], q["precision"], q["recall"], q["f1"], q["roc_auc"],
-                            sum(cv) / len(cv)))
+    for i, sampler in enumerate(samplers):
+        for m, model in enumerate(models):
+            first = m * n_sets + i * (folds + 1)
+            q, cv = metrics[first + folds], [metrics[first + f]["f1"] for f in range(folds)]
+            results.append((sampler, model, q["accuracy"], q["precision"], q["recall"], q["f1"], areas[first + folds], sum(cv) / folds))
     return results
 
 
@@ -267,20 +314,30 @@ def _params_text(params: dict) -> dict:
 
 
 def _grid(p: Prepared, model: str, grid: list[dict], sampler: str = "none", folds: int = 3):
-    """k-fold F1 of every grid point (fits run concurrently), refit of the
-    best on the whole training split, and its test F1."""
-    sets = FoldSets(_split(p, "train"), sampler, folds)
-    try:
-        tasks = [_fold_f1_task(sets, p.codes, ModelSpec(model, params, sampler), f)
-                 for params in grid for f in range(folds)]
-        f1s = train.run_parallel(tasks)
-        scores = [sum(f1s[i * folds:(i + 1) * folds]) / folds for i in range(len(grid))]
-        best = max(range(len(grid)), key=lambda i: (scores[i], -i))
-        refit = train.fit_pipeline(sets.full, p.codes, ModelSpec(model, grid[best], sampler), sets.sizes["full"])
-    finally:
-        sets.release()
-    test_f1 = _evaluate(refit, _split(p, "test"))["f1"]
-    return scores, best, test_f1
+    """k-fold F1 of every grid point, the number of the best, and its test F1 when
+    fitted on the whole training split.
+
+    Forests that differ only in size or depth are prefixes of one forest, so they
+    share its trees.  All of them are fitted on the whole split too, together with
+    the folds, so the best needs no further run.
+    """
+    sets = _training_sets(p, (sampler,), folds)
+    rules = [train.tree_fit(ModelSpec(model, params)) for params in grid]
+    shared: dict[Fit, list[int]] = {}
+    for i, fit in enumerate(rules):
+        key = fit if fit.rate else replace(fit, trees=0, variants=(), rules=replace(fit.rules, depth=train.MAX_TREE_DEPTH))
+        shared.setdefault(key, []).append(i)
+    fits, place = {}, {}
+    for g, (key, members) in enumerate(shared.items()):
+        variants = tuple(v for i in members for v in rules[i].variants)
+        fit = key if key.rate else replace(key, trees=max(rules[i].trees for i in members), variants=variants)
+        for fold in range(folds + 1):
+            fits[g * (folds + 1) + fold] = (fold, fit)
+        place.update({i: (g * (folds + 1), v) for v, i in enumerate(members)})
+    f1 = {(r["fit"], r["variant"]): r["f1"] for r in evaluate.binary_metrics(joint_scores(sets, fits), ["fit", "variant"]).collect()}
+    scores = [sum(f1[first + fold, v] for fold in range(folds)) / folds for first, v in (place[i] for i in range(len(grid)))]
+    best = max(range(len(grid)), key=lambda i: (scores[i], -i))
+    return scores, best, f1[place[best][0] + folds, place[best][1]]
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,8 +57,8 @@ def _top_k(ids_q: np.ndarray, xq: np.ndarray, ids_p: np.ndarray, xp: np.ndarray,
     for start in range(0, len(ids_q), QUERY_CHUNK):
         q = xq[start:start + QUERY_CHUNK]
         qid = ids_q[start:start + QUERY_CHUNK]
-        diff = q[:, None, :] - xp[None, :, :]
-        d2 = np.einsum("ijk,ijk->ij", diff, diff)
+        # Exact for whole numbers as long as the squares stay below 2^53.
+        d2 = (q ** 2).sum(axis=1)[:, None] + (xp ** 2).sum(axis=1) - 2 * (q @ xp.T)
         if exclude_self:
             d2[qid[:, None] == ids_p[None, :]] = np.inf
         kk = min(k, m - (1 if exclude_self else 0))
@@ -113,6 +113,24 @@ def knn(points: DataFrame, k: int, id_col: str = "id", vec_col: str = "features"
         base.unpersist()
 
 
+def knn_within(points: DataFrame, part: str, k: int) -> DataFrame:
+    """(part, id, rank, neighbour_id): the k nearest rows of each row of ``points``
+    (part, row_id, features) within its own part, for all parts in one search.
+
+    The number of the part becomes one more feature, with steps that are longer than
+    the way between any two rows of one part.
+    """
+    width = points.select(F.max(F.size("features"))).first()[0] or 0
+    bounds = points.agg(F.max(part).alias("last"), *(
+        (F.max(F.col("features")[i]) - F.min(F.col("features")[i])).cast("double") for i in range(width))).first()
+    parts, step = (bounds["last"] or 0) + 1, 1 + math.ceil(math.hypot(*(b or 0.0 for b in bounds[1:])))
+    apart = points.select((F.col("row_id") * parts + F.col(part)).alias("id"),
+                          F.concat(F.array(F.col(part).cast("bigint") * step), F.col("features").cast("array<bigint>")).alias("features"))
+    return (knn(apart, k).where(F.pmod("id", F.lit(parts)) == F.pmod("neighbour_id", F.lit(parts)))
+            .select(F.pmod("id", F.lit(parts)).cast("int").alias(part), F.expr(f"(id - pmod(id, {parts})) div {parts}").alias("id"), "rank",
+                    F.expr(f"(neighbour_id - pmod(neighbour_id, {parts})) div {parts}").alias("neighbour_id")))
+
+
 def _search(pts: DataFrame, k: int, max_block: int, seed: int) -> DataFrame | None:
     stats = pts.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("x")).alias("dim")).first()
     n, dim = stats["n"], stats["dim"] or 0

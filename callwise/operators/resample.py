@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callwise.operators.neighbours import knn
+from callwise.operators.neighbours import knn, knn_within
 from callwise.operators.ranking import exact_rank, seeded_hash
 from callwise.session import work_dir
 
@@ -114,3 +114,48 @@ def resample(rows: DataFrame, sampler: str, seed: int = 42) -> DataFrame:
     if sampler == "smote_tomek":
         return smote_tomek(rows, seed=seed).select("row_id", "features", "label")
     raise ValueError(f"unknown sampler {sampler!r}")
+
+
+def resample_parts(rows: DataFrame, sampler: str, seed: int = 42, k: int = 5, minority: int = 1) -> DataFrame:
+    """``resample`` for many training sets at once: rows are (part, row_id, features,
+    label), and each part is resampled by itself.  All parts share their searches."""
+    columns = ["part", "row_id", "features", "label"]
+    if sampler == "none":
+        return rows.select(*columns)
+    if sampler == "smote_tomek":
+        return _without_links(_smote_parts(rows, seed, k, minority).checkpoint(), (0, 1))
+    if sampler == "tomek":
+        return _without_links(rows.select(*columns), (1 - minority,))
+    return _smote_parts(rows, seed, k, minority)
+
+
+def _smote_parts(rows: DataFrame, seed: int, k: int, minority: int) -> DataFrame:
+    counts = rows.groupBy("part").agg(F.count_if(F.col("label") == minority).alias("few"), F.count("*").alias("n"))
+    counts = counts.select("part", "few", (F.col("n") - 2 * F.col("few")).alias("needed")).where("few > 0 AND needed > 0")
+    minor = rows.where(F.col("label") == minority).select("part", "row_id", "features")
+    near = (knn_within(minor, "part", k).join(minor.select("part", F.col("row_id").alias("neighbour_id"), F.col("features").alias("nb")),
+                                              ["part", "neighbour_id"])
+            .groupBy("part", F.col("id").alias("row_id")).agg(F.array_sort(F.collect_list(F.struct("rank", "nb"))).alias("nbs")))
+    ranked = exact_rank(minor.withColumn("_h", seeded_hash(seed, "row_id")), ["part"], "_h", minor.count(), uniform=True, rank_col="_r")
+    # One row for each part, so the counts are small whatever the rows.
+    draws = (ranked.join(F.broadcast(counts), "part").join(near, ["part", "row_id"])
+             .withColumn("_m", F.expr("int(needed div few + if(_r < needed % few, 1, 0))")).where("_m > 0")
+             .select("part", "row_id", "features", "nbs", F.explode(F.sequence(F.lit(0), F.col("_m") - 1)).alias("draw")))
+    pick = F.pmod(F.xxhash64(F.lit(seed), "row_id", "draw", F.lit("nb")), F.size("nbs")) + 1
+    u = _unit(seed, F.col("row_id"), F.col("draw"), F.lit("u"))
+    made = draws.select("part", (-(F.col("row_id") * (1 << DRAW_BITS) + F.col("draw") + 1)).alias("row_id"),
+                        F.zip_with("features", F.element_at("nbs", pick.cast("int"))["nb"], lambda a, b: (a + u * (b - a)).cast("int"))
+                        .alias("features"), F.lit(minority).alias("label"))
+    return rows.select("part", "row_id", "features", "label").union(made)
+
+
+def _without_links(rows: DataFrame, labels: tuple[int, ...]) -> DataFrame:
+    """The rows without the members of Tomek links that have one of the labels."""
+    near = knn_within(rows, "part", 1)
+    back = near.select("part", F.col("id").alias("neighbour_id"), F.col("neighbour_id").alias("id"))
+    label = rows.select("part", F.col("row_id").alias("id"), "label")
+    other = label.select("part", F.col("id").alias("neighbour_id"), F.col("label").alias("other"))
+    links = (near.select("part", "id", "neighbour_id").join(back, ["part", "id", "neighbour_id"], "left_semi")
+             .join(label, ["part", "id"]).join(other, ["part", "neighbour_id"]).where("label <> other"))
+    return rows.join(links.where(F.col("label").isin(*labels)).select("part", F.col("id").alias("row_id")), ["part", "row_id"], "left_anti") \
+        .select(*rows.columns)

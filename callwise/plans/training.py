@@ -216,18 +216,16 @@ def _training_sets(p: Prepared, samplers, folds: int) -> DataFrame:
     folded = ranking.stratified_folds(train_rows, "row_id", "label", folds).select(F.col("fold").alias("part"), *train_rows.columns)
     parts = folded.union(_split(p, "test").select(F.lit(folds).alias("part"), *train_rows.columns)).persist(StorageLevel.MEMORY_AND_DISK)
     columns = ["row_id", "features", "label"]
-
-    def one(number: int, sampler: str, fold: int):
-        def run():
-            inside = parts.where((F.col("part") != fold) & (F.col("part") != folds)).select(*columns)
-            rows = resample.resample(inside, sampler).select(F.lit(number).alias("fit"), *columns, F.lit(False).alias("held"))
-            held = parts.where(F.col("part") == fold).select(F.lit(number).alias("fit"), *columns, F.lit(True).alias("held"))
-            return stored_rows(rows.union(held))
-        return run
-
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(folds))).alias("set")
+    every = parts.select("part", *columns, numbers)
+    inside = every.where((F.col("part") != F.col("set")) & (F.col("part") != folds)).select(F.col("set").alias("part"), *columns)
+    held = every.where(F.col("part") == F.col("set")).select(F.col("set").alias("part"), *columns)
+    sets = []
     try:
-        sets = train.run_parallel([one(i * (folds + 1) + fold, sampler, fold)
-                                   for i, sampler in enumerate(samplers) for fold in range(folds + 1)])
+        for i, sampler in enumerate(samplers):
+            both = (resample.resample_parts(inside, sampler).withColumn("held", F.lit(False))
+                    .union(held.withColumn("held", F.lit(True))))
+            sets.append(stored_rows(both.select((F.col("part") + i * (folds + 1)).alias("fit"), *columns, "held")))
     finally:
         parts.unpersist()
     return reduce(DataFrame.union, sets)

@@ -88,3 +88,13 @@ def test_smote_tomek_keeps_classes_equal(spark):
     out = resample.smote_tomek(df).toPandas()
     counts = out.groupby("label").size().to_dict()
     assert counts[0] == counts[1]
+
+
+@pytest.mark.parametrize("sampler", ["smote", "tomek", "smote_tomek"])
+def test_parts_are_resampled_as_if_alone(spark, sampler):
+    df, *_ = _points(spark, n=300, dups=3)
+    both = df.withColumn("part", F.lit(0)).union(df.where("row_id % 3 > 0").withColumn("part", F.lit(1)))
+    got = resample.resample_parts(both.select("part", "row_id", "features", "label"), sampler)
+    for part, rows in ((0, df), (1, df.where("row_id % 3 > 0"))):
+        alone = resample.resample(rows, sampler).collect()
+        assert sorted(tuple(r) for r in got.where(F.col("part") == part).drop("part").collect()) == sorted(map(tuple, alone))

@@ -123,9 +123,9 @@ def resample_parts(rows: DataFrame, sampler: str, seed: int = 42, k: int = 5, mi
     if sampler == "none":
         return rows.select(*columns)
     if sampler == "smote_tomek":
-        return _without_links(_smote_parts(rows, seed, k, minority).checkpoint(), (0, 1))
+        return without_links(_smote_parts(rows, seed, k, minority).checkpoint(), (0, 1))
     if sampler == "tomek":
-        return _without_links(rows.select(*columns), (1 - minority,))
+        return without_links(rows.select(*columns), (1 - minority,))
     return _smote_parts(rows, seed, k, minority)
 
 
@@ -149,7 +149,7 @@ def _smote_parts(rows: DataFrame, seed: int, k: int, minority: int) -> DataFrame
     return rows.select("part", "row_id", "features", "label").union(made)
 
 
-def _without_links(rows: DataFrame, labels: tuple[int, ...]) -> DataFrame:
+def without_links(rows: DataFrame, labels: tuple[int, ...]) -> DataFrame:
     """The rows without the members of Tomek links that have one of the labels."""
     near = knn_within(rows, "part", 1)
     back = near.select("part", F.col("id").alias("neighbour_id"), F.col("neighbour_id").alias("id"))

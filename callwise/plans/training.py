@@ -40,6 +40,7 @@ SAMPLERS = ("none", "smote", "tomek", "smote_tomek")
 COMPARED_MODELS = ("logistic_regression", "decision_tree", "random_forest", "boosted_trees")
 EXPERIMENT_MODELS = COMPARED_MODELS + ("xgboost", "lightgbm")
 DEFAULT_SPEC = ModelSpec("boosted_trees")
+BOOSTING_GROUPS = 3
 
 
 @dataclass
@@ -220,14 +221,21 @@ def _training_sets(p: Prepared, samplers, folds: int) -> DataFrame:
     every = parts.select("part", *columns, numbers)
     inside = every.where((F.col("part") != F.col("set")) & (F.col("part") != folds)).select(F.col("set").alias("part"), *columns)
     held = every.where(F.col("part") == F.col("set")).select(F.col("set").alias("part"), *columns)
-    sets = []
+
+    def build(sampler: str):
+        return lambda: stored_rows(resample.resample_parts(inside, sampler))
+
     try:
-        for i, sampler in enumerate(samplers):
-            both = (resample.resample_parts(inside, sampler).withColumn("held", F.lit(False))
-                    .union(held.withColumn("held", F.lit(True))))
-            sets.append(stored_rows(both.select((F.col("part") + i * (folds + 1)).alias("fit"), *columns, "held")))
+        # SMOTE with Tomek links starts from the result of SMOTE, where that is wanted too.
+        first = [s for s in samplers if s != "smote_tomek" or "smote" not in samplers]
+        made = dict(zip(first, train.run_parallel([build(s) for s in first])))
+        if len(made) < len(samplers):
+            made["smote_tomek"] = stored_rows(resample.without_links(made["smote"], (0, 1)))
+        held = stored_rows(held)
     finally:
         parts.unpersist()
+    sets = [made[s].withColumn("held", F.lit(False)).union(held.withColumn("held", F.lit(True)))
+            .select((F.col("part") + i * (folds + 1)).alias("fit"), *columns, "held") for i, s in enumerate(samplers)]
     return reduce(DataFrame.union, sets)
 
 
@@ -245,19 +253,20 @@ def joint_scores(sets: DataFrame, wanted: dict[int, tuple[int, Fit | None]]) ->
         return (sets.withColumnRenamed("fit", "number").select("*", F.inline(chosen)).where("of = number")
                 .select("fit", "row_id", "features", "label", "held"))
 
-    scored = []
-    logistic, trees = ([f for f, (_, fit) in wanted.items() if (fit is None) == kind] for kind in (True, False))
+    columns = ["fit", "variant", "label", "score"]
+    logistic = [f for f, (_, fit) in wanted.items() if fit is None]
+    voting = {f: fit for f, (_, fit) in wanted.items() if fit and not fit.rate}
+    boosting = {f: fit for f, (_, fit) in wanted.items() if fit and fit.rate}
+    tasks = []
     if logistic:
-        scored.append(logistic_scores(rows(logistic), "fit"))
-    voting = {f: wanted[f][1] for f in trees if not wanted[f][1].rate}
+        tasks.append(lambda: stored_rows(logistic_scores(rows(logistic), "fit").select(*columns)))
     if voting:
-        scored.append(JointFits(rows(voting), voting).votes())
-    boosting = {f: wanted[f][1] for f in trees if wanted[f][1].rate}
-    if boosting:
-        scored.append(JointFits(rows(boosting), boosting).boosted()[0])
-    columns = ["fit", "variant", "label", "score"]
-    return stored_rows(reduce(DataFrame.union, (s.select(*columns) for s in scored))
-                       .withColumn("pred", (F.col("score") > 0.5).cast("int")))
+        tasks.append(lambda: stored_rows(JointFits(rows(voting), voting).votes().select(*columns)))
+    # Boosting waits for its jobs more than it computes, so a few groups of fits run at once.
+    for start in range(min(BOOSTING_GROUPS, len(boosting))):
+        group = dict(list(boosting.items())[start::BOOSTING_GROUPS])
+        tasks.append(lambda group=group: stored_rows(JointFits(rows(group), group).boosted()[0].select(*columns)))
+    return reduce(DataFrame.union, train.run_parallel(tasks)).withColumn("pred", (F.col("score") > 0.5).cast("int"))
 
 
 def _compare(spark, p: Prepared, models, samplers=None, folds: int = 5) -> list[tuple]:

@@ -25,6 +25,7 @@ from callwise import schema
 from callwise.functions.columns import tier
 from callwise.operators import features as feat
 from callwise.operators import evaluate, ranking, resample, train
+from callwise.operators.histogram_trees import Rules
 from callwise.operators.joint_fits import Fit, JointFits
 from callwise.operators.joint_logistic import logistic_scores
 from callwise.operators.neighbours import knn
@@ -121,6 +122,24 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_test(spark, data_dir, ModelSpec("boosted_trees"))
 
 
+def train_leafwise_trees(spark: SparkSession, data_dir: str, rounds: int = 100, rate: float = 0.1, leaves: int = 50,
+                         depth: int = 15) -> DataFrame:
+    """Boosted trees that always divide next the leaf whose split helps most, with the
+    size of each round's tree and the test quality of all trees up to it."""
+    p = prepare(spark, data_dir)
+    try:
+        rows = stored_rows(_as_rows(p.rows).withColumn("fit", F.lit(0)).join(
+            p.rows.select(F.col(KEY).alias("row_id"), (F.col("split") == "test").alias("held")), "row_id"))
+    finally:
+        p.release()
+    joint = JointFits(rows, {0: Fit(Rules(depth, leaves=leaves, min_rows=20, l2=1.0), rounds, rate=rate)})
+    _, models = joint.boosted()
+    scored = stored_rows(joint.round_by_round(models).withColumn("pred", (F.col("score") > 0.5).cast("int")))
+    shapes = spark.createDataFrame([(i + 1, t.leaves, t.depth) for i, t in enumerate(models[0])], "round int, leaves int, depth int")
+    return (shapes.join(evaluate.binary_metrics(scored, ["round"]).select("round", F.col("f1").alias("test_f1")), "round")
+            .join(evaluate.roc_auc(scored, ["round"]).select("round", F.col("roc_auc").alias("test_roc_auc")), "round"))
+
+
 def feature_importance(spark: SparkSession, data_dir: str, spec: ModelSpec = ModelSpec("random_forest")) -> DataFrame:
     """Impurity-decrease importances of a tree ensemble, ranked."""
     p = prepare(spark, data_dir)

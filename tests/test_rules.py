@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from callwise import schema
 from callwise.functions.columns import to_int_truncated
+from callwise.operators import evaluate
 from callwise.operators import train
 from callwise.operators.drift import distribution_drift
 from callwise.operators.evaluate import best_threshold, roc_auc
@@ -138,3 +139,11 @@ def test_second_ingest_becomes_the_current_table(spark, data_root):
     ingest.ingest_lines(spark, ingest.contact_lines(spark, folder).where("line_no < 20"),
                         run_path(spark, folder, "ingested") + "/contacts")
     assert 0 < ingest.current_ingested(spark, folder).count() < first.count()
+
+
+def test_binned_area_is_close_to_the_exact_one(spark):
+    rows = [("a" if i % 3 else "b", (i * 7919 % 1000) / 999, int(i * 7919 % 1000 + i % 400 > 700)) for i in range(2000)]
+    df = spark.createDataFrame(rows + [("c", 0.5, 1)], "version string, score double, label int")
+    exact = {r.version: r.roc_auc for r in evaluate.roc_auc(df, ["version"]).collect()}
+    near = {r.version: r.roc_auc for r in evaluate.approx_roc_auc(df, ["version"]).collect()}
+    assert set(near) == {"a", "b"} and all(abs(near[v] - exact[v]) <= 0.005 for v in near)

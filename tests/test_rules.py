@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from callwise import schema
 from callwise.functions.columns import to_int_truncated
-from callwise.operators import evaluate
-from callwise.operators import train
+from callwise.operators import evaluate, train
 from callwise.operators.drift import distribution_drift
 from callwise.operators.evaluate import best_threshold, roc_auc
 from callwise.operators.merge import upsert_latest

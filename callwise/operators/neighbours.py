@@ -11,8 +11,9 @@ blocked:
    (``applyInPandas``).  The k-th distance ``r`` bounds the true k-th distance.
 3. A row can only have closer neighbours in blocks whose bounding box lies
    within ``r``.  Those blocks are found with an equi-join on the grid cells
-   covering ``x +/- r`` followed by an exact box-distance filter; the row is
-   then cogrouped with each such block and searched there.
+   covering ``x +/- r`` followed by an exact box-distance filter.  The rows that
+   reach a block are dealt into groups of about ``GROUP_ROWS``, each searched with
+   its own copy of the block, so no task loads all rows that reach a popular one.
 4. Candidates are merged per row and the k best kept with a group-limited
    window (ranked by squared distance, then neighbour id).
 
@@ -35,6 +36,7 @@ from callwise.functions.columns import bucketize
 from callwise.session import work_dir
 
 MAX_BLOCK = 2048
+GROUP_ROWS = 16384
 QUERY_CHUNK = 256
 
 CANDIDATES_SCHEMA = "id long, nb_id long, d2 double"
@@ -101,8 +103,9 @@ def knn(points: DataFrame, k: int, id_col: str = "id", vec_col: str = "features"
     base = points.select(F.col(id_col).cast("long").alias("id"),
                          F.transform(F.col(vec_col), lambda x: x.cast("double")).alias("x"))
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    held = [base]
     try:
-        result = _search(base, k, max_block, seed)
+        result = _search(base, k, max_block, seed, held)
         if result is None:
             return points.sparkSession.createDataFrame([], "id long, rank int, neighbour_id long, distance double")
         # The search reads its input several times; materialise the answer in
@@ -110,7 +113,8 @@ def knn(points: DataFrame, k: int, id_col: str = "id", vec_col: str = "features"
         work_dir(points.sparkSession)
         return result.checkpoint(eager=True)
     finally:
-        base.unpersist()
+        for table in held:
+            table.unpersist()
 
 
 def knn_within(points: DataFrame, part: str, k: int) -> DataFrame:
@@ -131,7 +135,17 @@ def knn_within(points: DataFrame, part: str, k: int) -> DataFrame:
                     F.expr(f"(neighbour_id - pmod(neighbour_id, {parts})) div {parts}").alias("neighbour_id")))
 
 
-def _search(pts: DataFrame, k: int, max_block: int, seed: int) -> DataFrame | None:
+def deal(reach: DataFrame, pts: DataFrame, group_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Rows by the block they reach, and the rows of the blocks (``b_`` columns), both with
+    the group (``deal``) in which they meet: about ``group_rows`` rows and a copy of the block."""
+    groups = reach.groupBy("cell", "sub").agg(F.ceil(F.count("*") / group_rows).alias("groups"))
+    rows = reach.join(groups, ["cell", "sub"]).withColumn("deal", F.pmod(F.xxhash64("id"), "groups")).drop("groups")
+    copies = pts.join(groups, ["cell", "sub"]).withColumn("deal", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1)))
+    return rows, copies.select(*[F.col(c).alias("b_" + c) for c in ("id", "x", "cell", "sub", "deal")])
+
+
+def _search(pts: DataFrame, k: int, max_block: int, seed: int, held: list[DataFrame]) -> DataFrame | None:
+    """The k best per row, or None without rows.  Tables cached on the way are added to ``held``."""
     stats = pts.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("x")).alias("dim")).first()
     n, dim = stats["n"], stats["dim"] or 0
     if n == 0:
@@ -197,15 +211,16 @@ def _search(pts: DataFrame, k: int, max_block: int, seed: int) -> DataFrame | No
         F.zip_with(F.col("x"), F.arrays_zip("lo", "hi"),
                    lambda v, b: F.greatest(b["lo"] - v, v - b["hi"], F.lit(0.0))),
         F.lit(0.0), lambda acc, g: acc + g * g)
-    reach = reach.filter(gap2 <= F.col("_r2")).select("id", "x", "cell", "sub")
+    reach = reach.filter(gap2 <= F.col("_r2")).select("id", "x", "cell", "sub").persist(StorageLevel.MEMORY_AND_DISK)
+    held.append(reach)
 
     # 4. search the reachable blocks
     def other_blocks(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         return _top_k(queries["id"].to_numpy(dtype="int64"), _matrix(queries, "x"),
                       block["b_id"].to_numpy(dtype="int64"), _matrix(block, "b_x"), k, exclude_self=False)
 
-    blocks = pts.select(*[F.col(c).alias("b_" + c) for c in ("id", "x", "cell", "sub")])
-    far = reach.groupBy("cell", "sub").cogroup(blocks.groupBy("b_cell", "b_sub")).applyInPandas(
+    rows, blocks = deal(reach, pts, GROUP_ROWS)
+    far = rows.groupBy("cell", "sub", "deal").cogroup(blocks.groupBy("b_cell", "b_sub", "b_deal")).applyInPandas(
         other_blocks, CANDIDATES_SCHEMA)
 
     # 5. merge candidates and keep the k best per row

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from callwise.operators import ranking, resample
+from callwise.operators import neighbours, ranking, resample
 from callwise.operators.neighbours import knn
 
 
@@ -34,6 +34,22 @@ def test_knn_matches_brute_force(spark, k, block):
     assert got == _brute(x, ids, k)
 
 
+def test_knn_with_rows_dealt_into_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "GROUP_ROWS", 16)
+    df, x, ids, _ = _points(spark, n=300)
+    got = knn(df, 3, id_col="row_id", max_block=64).toPandas().sort_values(["id", "rank"])
+    assert got.groupby("id")["neighbour_id"].apply(list).to_dict() == _brute(x, ids, 3)
+
+
+def test_rows_of_a_popular_block_are_dealt_into_bounded_groups(spark):
+    reach = spark.range(5000).selectExpr("id", "array(0d) x", "0L cell", "if(id < 4900, 0L, 1L) sub")
+    pts = spark.range(30).selectExpr("id", "array(1d) x", "0L cell", "id % 3 sub")
+    rows, blocks = neighbours.deal(reach, pts, 500)
+    assert rows.groupBy("sub", "deal").count().agg(F.max("count")).first()[0] < 750
+    met = rows.join(blocks, (F.col("sub") == F.col("b_sub")) & (F.col("deal") == F.col("b_deal")))
+    assert met.count() == met.select("id", "b_id").distinct().count() == 5000 * 10
+
+
 def test_stratified_split_quotas_and_stability(spark):
     df = spark.range(1000).select(F.col("id").alias("key"), (F.col("id") % 7 == 0).cast("int").alias("label"))
     a = ranking.stratified_split(df, "key", "label").filter("split = 'test'")

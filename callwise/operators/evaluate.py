@@ -75,6 +75,12 @@ def score_counts(df: DataFrame, keys: list[str], score: str, label: str = "label
 SCORE_CELLS = 4096
 
 
+def _score_cell(score: str):
+    """Range of a score; ranges follow the order of the scores, NaN being the highest."""
+    cell = F.least(F.greatest(F.floor(F.col(score) * SCORE_CELLS), F.lit(0)), F.lit(SCORE_CELLS))
+    return F.when(F.isnan(score), F.lit(SCORE_CELLS)).otherwise(cell).alias("_cell")
+
+
 def roc_auc_from_counts(counts: DataFrame, keys: list[str], score: str) -> DataFrame:
     """Exact ROC-AUC (ties count one half) from per-score counts; null when a
     group lacks either class.
@@ -82,8 +88,7 @@ def roc_auc_from_counts(counts: DataFrame, keys: list[str], score: str) -> DataF
     Scores are dealt into ranges: the negatives below a score are those of lower
     ranges plus those below it in its own range, so no task sorts all scores.
     """
-    cell = F.least(F.greatest(F.floor(F.col(score) * SCORE_CELLS), F.lit(0)), F.lit(SCORE_CELLS)).alias("_cell")
-    counts = counts.select("*", cell)
+    counts = counts.select("*", _score_cell(score))
     before = Window.partitionBy(*keys).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     lower = (counts.groupBy(*keys, "_cell").agg(F.sum("neg").alias("_cell_neg"))
              .select(*keys, "_cell", F.coalesce(F.sum("_cell_neg").over(before), F.lit(0)).alias("_lower")))
@@ -113,58 +118,68 @@ def approx_roc_auc(df: DataFrame, keys: list[str], score: str = "score", label:
 
 
 def _cumulative(df: DataFrame, keys: list[str], score: str, label: str) -> DataFrame:
-    """(keys..., threshold, tp, fp, P, N): rows with score >= threshold per distinct score."""
-    counts = score_counts(df, keys, score, label)
-    run = Window.partitionBy(*keys).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    """(keys..., threshold, pos, neg, tp, fp, P, N, next, _cell) per distinct score: its own
+    rows, the rows with at least this score, the group's totals, and ``next``, the pos and
+    neg of the next lower score (null at the last one).
+
+    Sums and neighbours are found inside score ranges first and then over one row per
+    range, so no task sorts all scores of a group.  Keys are not null.
+    """
+    counts = score_counts(df, keys, score, label).select(
+        *keys, F.col(score).cast("double").alias("threshold"), "pos", "neg", _score_cell(score))
+    down = Window.partitionBy(*keys).orderBy(F.desc("_cell"))
+    higher = down.rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(*keys)
-    return counts.select(
-        *keys, F.col(score).cast("double").alias("threshold"),
-        F.sum("pos").over(run).alias("tp"), F.sum("neg").over(run).alias("fp"),
-        F.sum("pos").over(everything).alias("P"), F.sum("neg").over(everything).alias("N"))
+    cells = counts.groupBy(*keys, "_cell").agg(
+        F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"), F.max_by(F.struct("pos", "neg"), "threshold").alias("_first"))
+    cells = cells.select(
+        *keys, "_cell", F.lead("_first").over(down).alias("_next"), F.sum("_pos").over(everything).alias("P"),
+        F.sum("_neg").over(everything).alias("N"), *(F.coalesce(F.sum(c).over(higher), F.lit(0)).alias(c) for c in ("_pos", "_neg")))
+    inside = Window.partitionBy(*keys, "_cell").orderBy(F.desc("threshold"))
+    in_cell = counts.select("*", F.sum("pos").over(inside).alias("tp"), F.sum("neg").over(inside).alias("fp"),
+                            F.lead(F.struct("pos", "neg")).over(inside).alias("next"))
+    return in_cell.join(cells, [*keys, "_cell"]).select(
+        *keys, "threshold", "pos", "neg", (F.col("tp") + F.col("_pos")).alias("tp"), (F.col("fp") + F.col("_neg")).alias("fp"),
+        "P", "N", F.coalesce("next", "_next").alias("next"), "_cell")
+
+
+def _numbered(points: DataFrame, keys: list[str], order) -> DataFrame:
+    """Adds ``point``: the place of each threshold in its group from 0, in the given
+    order (``F.asc`` or ``F.desc``), counted over score ranges."""
+    before = Window.partitionBy(*keys).orderBy(order("_cell")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = points.groupBy(*keys, "_cell").agg(F.count("*").alias("_n")).select(
+        *keys, "_cell", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy(*keys, "_cell").orderBy(order("threshold"))) - 1
+    return points.withColumn("_in", place).join(offsets, [*keys, "_cell"]).withColumn("point", (F.col("_in") + F.col("_offset")).cast("int"))
 
 
 def roc_curve(df: DataFrame, keys: list[str], score: str = "score", label: str = "label") -> DataFrame:
     """ROC points per group from a start point at +Infinity, dropping points
-    collinear with both neighbours."""
+    where the curve goes on by the same step."""
     cum = _cumulative(df, keys, score, label)
-    start = cum.groupBy(*keys).agg(F.max("P").alias("P"), F.max("N").alias("N")).select(
-        *keys, F.lit(float("inf")).alias("threshold"), F.lit(0).cast("bigint").alias("tp"),
-        F.lit(0).cast("bigint").alias("fp"), "P", "N")
-    pts = cum.unionByName(start)
-    w = Window.partitionBy(*keys).orderBy(F.col("threshold").desc())
-
-    def bend(c):
-        return F.lag(c).over(w) - 2 * F.col(c) + F.lead(c).over(w)
-
-    keep = (F.lag("fp").over(w).isNull() | F.lead("fp").over(w).isNull()
-            | (bend("fp") != 0) | (bend("tp") != 0))
-    kept = pts.withColumn("_keep", keep).filter("_keep")
-    return kept.select(
-        *keys, (F.row_number().over(w) - 1).cast("int").alias("point"), "threshold",
-        F.try_divide(F.col("fp").cast("double"), F.col("N")).alias("fpr"),
+    # A step is the rows of one score, so it stays the same if the next score has as many.
+    bends = F.col("next").isNull() | (F.col("next.pos") != F.col("pos")) | (F.col("next.neg") != F.col("neg"))
+    kept = _numbered(cum.where(bends), keys, F.desc).withColumn("point", F.col("point") + 1)
+    start = kept.where(F.col("next").isNull()).withColumns(
+        {"point": F.lit(0), "threshold": F.lit(float("inf")), "tp": F.lit(0).cast("bigint"), "fp": F.lit(0).cast("bigint")})
+    return kept.unionByName(start).select(
+        *keys, "point", "threshold", F.try_divide(F.col("fp").cast("double"), F.col("N")).alias("fpr"),
         F.try_divide(F.col("tp").cast("double"), F.col("P")).alias("tpr"))
 
 
 def pr_curve(df: DataFrame, keys: list[str], score: str = "score", label: str = "label") -> DataFrame:
     """Precision-recall points per group with positives, down to the highest
     threshold reaching full recall, plus the (recall 0, precision 1) end
-    point; pr_auc is the trapezoid area over recall."""
-    cum = _cumulative(df, keys, score, label).filter(F.col("P") > 0)
-    full = Window.partitionBy(*keys)
-    cum = cum.withColumn("_full_at", F.max(F.when(F.col("tp") == F.col("P"), F.col("threshold"))).over(full))
-    kept = cum.filter(F.col("threshold") >= F.col("_full_at")).select(
-        *keys, "threshold", (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
-        (F.col("tp") / F.col("P")).alias("recall"))
-    end = kept.select(*keys).distinct().select(
-        *keys, F.lit(None).cast("double").alias("threshold"), F.lit(1.0).alias("precision"),
-        F.lit(0.0).alias("recall"))
-    pts = kept.unionByName(end)
-    order = Window.partitionBy(*keys).orderBy(F.col("threshold").asc_nulls_last())
-    pts = pts.withColumn("point", (F.row_number().over(order) - 1).cast("int"))
-    step = (F.col("recall") - F.lead("recall").over(order)) * (F.col("precision") + F.lead("precision").over(order)) / 2
-    pts = pts.withColumn("_area", F.coalesce(step, F.lit(0.0)))
-    return pts.select(*keys, "point", "threshold", "precision", "recall",
-                      F.sum("_area").over(full).alias("pr_auc"))
+    point; pr_auc is the trapezoid area over recall.  Takes at least one key."""
+    tp, fp, before_tp, before_fp = F.col("tp"), F.col("fp"), F.col("tp") - F.col("pos"), F.col("fp") - F.col("neg")
+    # The point before a threshold is known from its own rows; before the first is the end point.
+    before = F.coalesce(F.try_divide(before_tp, before_tp + before_fp), F.lit(1.0))
+    kept = _cumulative(df, keys, score, label).where((F.col("P") > 0) & (before_tp < F.col("P"))).withColumns(
+        {"precision": tp / (tp + fp), "recall": tp / F.col("P"), "_area": F.col("pos") / F.col("P") * (tp / (tp + fp) + before) / 2})
+    whole = kept.groupBy(*keys).agg(F.sum("_area").alias("pr_auc"), F.count("*").cast("int").alias("point"))
+    points = _numbered(kept, keys, F.asc).select(*keys, "point", "threshold", "precision", "recall")
+    end = whole.select(*keys, "point", F.lit(None).cast("double").alias("threshold"), F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
+    return points.unionByName(end).join(whole.select(*keys, "pr_auc"), keys)
 
 
 def best_threshold(scored: DataFrame, keys: list[str], score: str = "score", label: str = "label") -> DataFrame:

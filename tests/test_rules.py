@@ -111,6 +111,31 @@ def test_auc_and_threshold_against_all_pairs(spark):
     assert (best.threshold, best.f1, best.selected) == (0.3, 1.0, 2) and best.default_f1 == pytest.approx(2 / 3)
 
 
+def test_curves_of_unrounded_scores(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice("ab"), rng.choice([rng.random(), round(rng.random(), 1), 1.0, 0.0]), rng.randint(0, 1)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "version string, score double, label int")
+    roc, pr = (f(df, ["version"]).orderBy("version", "point").collect() for f in (evaluate.roc_curve, evaluate.pr_curve))
+    for version in "ab":
+        mine = [(s, y) for v, s, y in rows if v == version]
+        positives = sum(y for _, y in mine)
+        sums = [(float("inf"), 0, 0)]
+        for t in sorted({s for s, _ in mine}, reverse=True):
+            here = [y for s, y in mine if s == t]
+            sums.append((t, sums[-1][1] + sum(here), sums[-1][2] + len(here) - sum(here)))
+        kept = [p for i, p in enumerate(sums) if i in (0, len(sums) - 1)
+                or any(sums[i - 1][c] + sums[i + 1][c] != 2 * p[c] for c in (1, 2))]
+        got = [r for r in roc if r.version == version]
+        assert [r.point for r in got] == list(range(len(kept)))
+        assert [(r.threshold, round(r.tpr * positives), round(r.fpr * (len(mine) - positives))) for r in got] == kept
+        full = next(i for i, p in enumerate(sums) if p[1] == positives)
+        points = [(tp / positives, tp / (tp + fp)) for _, tp, fp in sums[full:0:-1]] + [(0.0, 1.0)]
+        got = [r for r in pr if r.version == version]
+        assert [(r.point, r.recall, r.precision) for r in got] == [(i, *p) for i, p in enumerate(points)]
+        area = sum((a[0] - b[0]) * (a[1] + b[1]) / 2 for a, b in zip(points, points[1:]))
+        assert all(r.pr_auc == pytest.approx(area) for r in got)
+
+
 def test_drift_of_one_sided_and_shifted_columns(spark):
     rows = [(i < 50, None if i < 50 else i, None, i % 50 + (0 if i < 50 else 100), "a") for i in range(100)]
     df = spark.createDataFrame(rows, "base boolean, one int, none int, moved int, same string")

@@ -1,8 +1,8 @@
 """Profiling of the call table: counts, moments, quantiles, outliers,
 histograms, correlations and independence tests.
 
-Exact quantiles use ``percentile`` over (value, count) pairs: its buffer holds
-one entry per distinct value, which suits the integer features.  Moments come
+Exact quartiles are found in a few counting passes of bounded memory when a job is
+built; jobs over the same rows can share them (``quartiles``).  Moments come
 from Spark's streaming central-moment aggregates with the small-sample
 corrections applied to the single result row.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from callwise.functions.stats import chi2_sf
 from callwise.operators.long import unpivot, value_counts
+from callwise.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
@@ -59,11 +60,18 @@ def _corrected_moments(n: Column, g1: Column, g2: Column):
     return skew, kurt
 
 
-def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
+def quartiles(df: DataFrame, columns: list[str]) -> dict[str, list[float | None]]:
+    """Exact q1, median and q3 of each column."""
+    return exact_quantiles(df, columns, [0.25, 0.5, 0.75])
+
+
+def numeric_summary(df: DataFrame, columns: list[str], known: dict | None = None) -> DataFrame:
     """Moments, quartiles and extremes per integer column (nulls skipped).
 
-    Constant columns get std, skewness and kurtosis 0.
+    Constant columns get std, skewness and kurtosis 0.  ``known``: the quartiles,
+    if at hand.
     """
+    known = known or quartiles(df, columns)
     entries = []
     aggs = []
     for i, c in enumerate(columns):
@@ -71,68 +79,66 @@ def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"),
                  F.stddev_samp(x).alias(f"std{i}"), F.min(x).alias(f"min{i}"),
                  F.max(x).alias(f"max{i}"), F.skewness(x).alias(f"g1_{i}"),
-                 F.kurtosis(x).alias(f"g2_{i}"),
-                 F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}")]
+                 F.kurtosis(x).alias(f"g2_{i}")]
     agg = df.agg(*aggs)
     for i, c in enumerate(columns):
         n = F.col(f"n{i}")
         constant = F.col(f"min{i}") == F.col(f"max{i}")
         skew, kurt = _corrected_moments(n, F.col(f"g1_{i}"), F.col(f"g2_{i}"))
+        q1, median, q3 = (F.lit(q).cast("double") for q in known[c])
         entries.append(F.struct(
             F.lit(c).alias("column_name"), n.alias("n"), F.col(f"mean{i}").alias("mean"),
-            F.col(f"q{i}")[1].alias("median"),
+            median.alias("median"),
             F.when(constant, 0.0).otherwise(F.col(f"std{i}")).alias("std"),
             F.col(f"min{i}").cast("int").alias("min"), F.col(f"max{i}").cast("int").alias("max"),
             F.when(constant, 0.0).otherwise(skew).alias("skewness"),
             F.when(constant, 0.0).otherwise(kurt).alias("kurtosis"),
-            F.col(f"q{i}")[0].alias("q25"), F.col(f"q{i}")[2].alias("q75")))
+            q1.alias("q25"), q3.alias("q75")))
     return agg.select(F.inline(F.array(*entries)))
 
 
-def quartiles(counts: DataFrame) -> DataFrame:
-    """Exact quartiles per column from (column_name, value, count) pairs."""
-    return counts.groupBy("column_name").agg(
-        F.percentile(F.col("value"), [0.25, 0.5, 0.75], F.col("count")).alias("_q"),
-        F.sum("count").alias("n")).select(
-        "column_name", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"))
+def _fences(q1: float | None, q3: float | None, k: float) -> tuple[Column, Column]:
+    """Bounds k interquartile ranges below q1 and above q3; null without quartiles."""
+    low, high = (None, None) if q1 is None else (q1 - k * (q3 - q1), q3 + k * (q3 - q1))
+    return F.lit(low).cast("double"), F.lit(high).cast("double")
 
 
-def iqr_outliers(df: DataFrame, columns: list[str], k: float = 1.5) -> DataFrame:
+def iqr_outliers(df: DataFrame, columns: list[str], k: float = 1.5, known: dict | None = None) -> DataFrame:
     """Fences at q1 - k*iqr and q3 + k*iqr; rows strictly outside them and their
-    share of all rows (nulls included).  Nothing is removed."""
-    # Null values are kept as their own count so the per-column total is all rows.
-    all_counts = unpivot(df, columns, keep_nulls=True).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("count"))
-    counts = all_counts.filter(F.col("value").isNotNull())
-    q = quartiles(counts).select(
-        "column_name", "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
-    q = q.select("*", (F.col("q1") - k * F.col("iqr")).alias("lower"),
-                 (F.col("q3") + k * F.col("iqr")).alias("upper"))
-    outside = all_counts.join(q, "column_name").groupBy("column_name").agg(
-        F.sum(F.when((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")),
-                     F.col("count")).otherwise(0)).alias("outlier_count"),
-        F.sum("count").alias("_rows"))
-    return q.join(outside, "column_name").select(
-        "column_name", "q1", "q3", "iqr", "lower", "upper",
-        F.col("outlier_count").cast("bigint").alias("outlier_count"),
-        F.try_divide(F.col("outlier_count") * 100.0, F.col("_rows")).alias("outlier_pct"))
-
-
-def boxplot_stats(df: DataFrame, columns: list[str], k: float = 1.5) -> DataFrame:
+    share of all rows (nulls included).  Nothing is removed.  A column without
+    values has null fences and no outliers."""
+    known = known or quartiles(df, columns)
+    aggs, entries = [F.count(F.lit(1)).alias("_rows")], []
+    for i, c in enumerate(columns):
+        x = F.col(f"`{c}`")
+        q1, _, q3 = known[c]
+        low, high = _fences(q1, q3, k)
+        aggs.append(F.count_if((x < low) | (x > high)).alias(f"out{i}"))
+        first, third = F.lit(q1).cast("double"), F.lit(q3).cast("double")
+        entries.append(F.struct(
+            F.lit(c).alias("column_name"), first.alias("q1"), third.alias("q3"), (third - first).alias("iqr"),
+            low.alias("lower"), high.alias("upper"), F.col(f"out{i}").alias("outlier_count"),
+            F.try_divide(F.col(f"out{i}") * 100.0, F.col("_rows")).alias("outlier_pct")))
+    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+
+
+def boxplot_stats(df: DataFrame, columns: list[str], k: float = 1.5, known: dict | None = None) -> DataFrame:
     """Quartiles and whiskers (most extreme values inside the fences)."""
-    counts = value_counts(df, columns)
-    q = quartiles(counts)
-    q = q.select("*", (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("_lo"),
-                 (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("_hi"))
-    j = counts.join(q.select("column_name", "_lo", "_hi"), "column_name")
-    inside = (F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi"))
-    w = j.groupBy("column_name").agg(
-        F.min(F.when(inside, F.col("value"))).cast("int").alias("whisker_low"),
-        F.max(F.when(inside, F.col("value"))).cast("int").alias("whisker_high"),
-        F.sum(F.when(~inside, F.col("count")).otherwise(0)).cast("bigint").alias("n_outside"))
-    return q.join(w, "column_name").select("column_name", "q1", "median", "q3", "whisker_low",
-                                           "whisker_high", "n_outside")
+    known = known or quartiles(df, columns)
+    aggs, entries = [], []
+    for i, c in enumerate(columns):
+        x = F.col(f"`{c}`")
+        q1, median, q3 = known[c]
+        low, high = _fences(q1, q3, k)
+        aggs += [F.min(F.when(x >= low, x)).cast("int").alias(f"low{i}"),
+                 F.max(F.when(x <= high, x)).cast("int").alias(f"high{i}"),
+                 F.count_if((x < low) | (x > high)).alias(f"out{i}")]
+        entries.append(F.struct(
+            F.lit(c).alias("column_name"),
+            *[F.lit(q).cast("double").alias(name) for q, name in ((q1, "q1"), (median, "median"), (q3, "q3"))],
+            F.col(f"low{i}").alias("whisker_low"), F.col(f"high{i}").alias("whisker_high"),
+            F.col(f"out{i}").alias("n_outside")))
+    return df.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
 def class_balance(df: DataFrame, target: str = "y", imbalance_ratio: float = 1.5) -> DataFrame:

@@ -81,10 +81,11 @@ def explore_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the saved report."""
     cur = current_contacts(spark, data_dir).cache()
     try:
+        known = profile.quartiles(cur, schema.INTEGER_FEATURES)
         sections = {
-            "summary": (profile.numeric_summary(cur, schema.INTEGER_FEATURES), "column_name"),
-            "outliers": (profile.iqr_outliers(cur, schema.INTEGER_FEATURES), "column_name"),
-            "boxplot": (profile.boxplot_stats(cur, schema.INTEGER_FEATURES), "column_name"),
+            "summary": (profile.numeric_summary(cur, schema.INTEGER_FEATURES, known=known), "column_name"),
+            "outliers": (profile.iqr_outliers(cur, schema.INTEGER_FEATURES, known=known), "column_name"),
+            "boxplot": (profile.boxplot_stats(cur, schema.INTEGER_FEATURES, known=known), "column_name"),
             "class_balance": (profile.class_balance(cur, schema.TARGET), schema.TARGET),
             "histogram": (profile.histogram(cur, schema.INTEGER_FEATURES),
                           F.concat_ws(":", "column_name", F.col("bin").cast("string"))),

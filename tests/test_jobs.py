@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from callwise import schema
 from callwise.operators.merge import upsert_latest
 from callwise.plans import ingest, monitoring, scoring, training, validation
 from callwise.session import read_table
@@ -23,24 +24,23 @@ def test_stream_ingest_equals_batch_and_restarts_cleanly(spark, data_root):
     assert first.count() == again.count() == batch.count()
 
 
-def test_header_arriving_late_is_still_dropped(spark):
-    from callwise.streaming.ingest_stream import release_body_lines
-    import pandas as pd
-
-    class State:
-        exists = False
-        get = None
-
-        def update(self, v):
-            self.exists, self.get = True, v
-
-    st = State()
-    # made-up export lines for the test; the header arrives after a body line
-    header = 'age;"job"'
-    out = list(release_body_lines(("f",), iter([pd.DataFrame({"line_no": [5, 7], "value": ["1;x", header + "\r"]})]), st))
-    assert out == [] and st.get[0] is None
-    out = list(release_body_lines(("f",), iter([pd.DataFrame({"line_no": [1], "value": [header]})]), st))
-    assert [list(o["line_no"]) for o in out] == [[5]]
+def test_many_lines_wait_for_a_late_header(spark, tmp_path):
+    # made-up export lines for the test; the header and its repeats stand among 45,000 lines
+    header = ";".join(schema.CONTRACT_COLUMNS)
+    lines = spark.range(2, 45_002).selectExpr(
+        "'late.csv' AS file_name", "id AS line_no",
+        f"""CASE WHEN id % 1000 = 0 THEN '{header}\\r' ELSE concat(id % 90, ';"services"', repeat(';1', 14), ';no') END AS value""")
+    first = spark.createDataFrame([("late.csv", 1, header), ("other.csv", 1, "age"), ("other.csv", 2, header)],
+                                  "file_name string, line_no long, value string")
+    folder = str(tmp_path)
+    table = f"{folder}/contact_lines.parquet"
+    lines.write.parquet(table)
+    # before any header is known, no line may come out
+    assert scoring.ingest_contact_stream(spark, folder).count() == 0
+    first.write.mode("append").parquet(table)
+    got = scoring.ingest_contact_stream(spark, folder)
+    assert _rows(got) == _rows(ingest.ingest_contact_files(spark, folder))
+    assert got.filter("file_name = 'late.csv'").count() == 45_000 - 45
 
 
 def test_merge_is_idempotent_and_order_free(spark, data_root, tmp_path):

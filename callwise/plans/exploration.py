@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from callwise import schema
 from callwise.operators import profile
+from callwise.operators.segments import target_segments
 from callwise.sources.files import write_json_report
 from callwise.session import run_path
 from callwise.sources.tables import contacts, current_contacts
@@ -75,6 +76,18 @@ def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_numeric_summary(contacts(spark, data_dir), schema.INTEGER_FEATURES)
 
 
+# What is known of a client before a call.
+CLIENT_FEATURES = ["job", "marital", "education", "default", "housing", "loan", "poutcome"]
+
+
+def find_target_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client groups that subscribe far more often than average, to focus the next
+    campaign on them."""
+    answered = current_contacts(spark, data_dir).filter(F.col(schema.TARGET).isin(schema.POSITIVE, schema.NEGATIVE))
+    calls = answered.withColumn("label", (F.col(schema.TARGET) == schema.POSITIVE).cast("int"))
+    return target_segments(calls, CLIENT_FEATURES, "label")
+
+
 def explore_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs every profile over the current table and saves them as one JSON
     report: one row per (section, key) with the section's fields as JSON text.

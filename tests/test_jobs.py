@@ -3,9 +3,11 @@ merges are idempotent, trained models clear the quality floors."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from callwise import schema
+from callwise.operators import train
 from callwise.operators.merge import upsert_latest
 from callwise.plans import ingest, monitoring, scoring, training, validation
 from callwise.session import read_table
@@ -105,3 +107,14 @@ def test_experiment_selection_and_tuning(spark, data_root, monkeypatch):
     chosen = next(r for r in out if r.selected)
     assert chosen.f1 == max(r.f1 for r in out)
     assert chosen.tuned_params is not None
+
+
+def _without_estimators(monkeypatch):
+    """One estimator for each model passes over the rows far more often than the shared learner."""
+    monkeypatch.setattr(train, "make_estimator", lambda *_: pytest.fail("fitted by an estimator of its own"))
+
+
+def test_boosted_trees_come_from_the_shared_learner(spark, data_root, monkeypatch):
+    _without_estimators(monkeypatch)
+    r = training.train_boosted_trees(spark, os.path.join(data_root, "sf0.01")).first()
+    assert r.f1 >= 0.30 and r.roc_auc >= 0.70

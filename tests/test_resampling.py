@@ -114,3 +114,12 @@ def test_parts_are_resampled_as_if_alone(spark, sampler):
     for part, rows in ((0, df), (1, df.where("row_id % 3 > 0"))):
         alone = resample.resample(rows, sampler).collect()
         assert sorted(tuple(r) for r in got.where(F.col("part") == part).drop("part").collect()) == sorted(map(tuple, alone))
+
+
+@pytest.mark.parametrize("many", [False, True])
+def test_vectors_are_not_sent_to_every_task(spark, many):
+    df, *_ = _points(spark, n=300, dups=3)
+    out = resample.resample_parts(df.withColumn("part", F.lit(0)), "smote") if many else resample.smote(df)
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "neighbour_id" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)

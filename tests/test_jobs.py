@@ -118,3 +118,10 @@ def test_boosted_trees_come_from_the_shared_learner(spark, data_root, monkeypatc
     _without_estimators(monkeypatch)
     r = training.train_boosted_trees(spark, os.path.join(data_root, "sf0.01")).first()
     assert r.f1 >= 0.30 and r.roc_auc >= 0.70
+
+
+def test_folds_are_fitted_together(spark, data_root, monkeypatch):
+    _without_estimators(monkeypatch)
+    rows = training.cross_validate(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert sorted(r.fold for r in rows) == [0, 1, 2, 3, 4]
+    assert rows[0].f1_mean == pytest.approx(sum(r.f1 for r in rows) / 5)

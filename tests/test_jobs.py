@@ -125,3 +125,10 @@ def test_folds_are_fitted_together(spark, data_root, monkeypatch):
     rows = training.cross_validate(spark, os.path.join(data_root, "sf0.001")).collect()
     assert sorted(r.fold for r in rows) == [0, 1, 2, 3, 4]
     assert rows[0].f1_mean == pytest.approx(sum(r.f1 for r in rows) / 5)
+
+
+def test_importances_are_ranked(spark, data_root, monkeypatch):
+    _without_estimators(monkeypatch)
+    rows = training.feature_importance(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert sorted(r["rank"] for r in rows) == list(range(1, 17)) and sum(r.importance for r in rows) == pytest.approx(1)
+    assert next(r["rank"] for r in rows if r.feature == "duration") <= 3

@@ -132,3 +132,9 @@ def test_importances_are_ranked(spark, data_root, monkeypatch):
     rows = training.feature_importance(spark, os.path.join(data_root, "sf0.001")).collect()
     assert sorted(r["rank"] for r in rows) == list(range(1, 17)) and sum(r.importance for r in rows) == pytest.approx(1)
     assert next(r["rank"] for r in rows if r.feature == "duration") <= 3
+
+
+def test_forest_comes_from_the_shared_learner(spark, data_root, monkeypatch):
+    _without_estimators(monkeypatch)
+    r = training.train_random_forest(spark, os.path.join(data_root, "sf0.001")).first()
+    assert r.test_rows > 0 and 0.5 < r.roc_auc <= 1

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from callwise.operators import neighbours, ranking, resample
+from callwise.operators import near_rows, neighbours, ranking, resample
 from callwise.operators.neighbours import knn
 
 
@@ -41,6 +41,32 @@ def test_knn_with_rows_dealt_into_small_groups(spark, monkeypatch):
     assert got.groupby("id")["neighbour_id"].apply(list).to_dict() == _brute(x, ids, 3)
 
 
+def test_few_rows_travel_to_other_blocks(spark, monkeypatch):
+    travelled, deal = [], neighbours.deal
+
+    def counted(reach, *others):
+        travelled.append(reach.count())
+        return deal(reach, *others)
+
+    monkeypatch.setattr(neighbours, "deal", counted)
+    df, x, ids, _ = _points(spark, n=4000)
+    got = knn(df, 5, id_col="row_id").toPandas().sort_values(["id", "rank"])
+    assert got.groupby("id")["neighbour_id"].apply(list).to_dict() == _brute(x, ids, 5)
+    assert 0 < travelled[0] < 450
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_leaves_of_a_block_miss_no_neighbour(monkeypatch, k):
+    monkeypatch.setattr(near_rows, "LEAF_ROWS", 16)
+    rng = np.random.default_rng(5)
+    # Many rows are equal, more than a leaf holds.
+    x = np.vstack([rng.integers(0, 30, (500, 3)), np.full((100, 3), 7)]).astype(float)
+    ids = rng.permutation(600)
+    row, near, _ = near_rows.Block(ids, x, k).inside()
+    want = _brute(x, ids, k)
+    assert near.reshape(-1, k).tolist() == [want[int(i)] for i in ids] and (row == np.repeat(np.arange(600), k)).all()
+
+
 def test_rows_of_a_popular_block_are_dealt_into_bounded_groups(spark):
     reach = spark.range(5000).selectExpr("id", "array(0d) x", "0L cell", "if(id < 4900, 0L, 1L) sub")
     pts = spark.range(30).selectExpr("id", "array(1d) x", "0L cell", "id % 3 sub")
